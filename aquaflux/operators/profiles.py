@@ -14,6 +14,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,14 +122,29 @@ def distance_structs(model: ProfileModel, zs: list[Column] | None = None) -> Col
     return F.array_sort(F.array(*items))
 
 
-def nearest(model: ProfileModel, zs: list[Column] | None = None) -> Column:
-    """Struct (distance, centroid_id) of the nearest centroid, lowest id on a tie."""
+def with_nearest(
+    df: DataFrame,
+    model: ProfileModel,
+    zs: list[Column] | None = None,
+    distance: str = "distance",
+    centroid: str = "cluster_perfil_operacao",
+) -> DataFrame:
+    """Add the nearest centroid's distance and id (lowest id on a tie).
+
+    Distances are plain double columns, computed once per row; the nearest
+    is their ``least`` and the first id reaching it, all inside codegen.
+    """
     zs = zs if zs is not None else [F.col(f"z_{f}") for f in model.features]
-    items = [
-        F.struct(_distance(zs, coords).alias("distance"), F.lit(cid).cast("bigint").alias("centroid_id"))
-        for cid, coords in sorted(model.centroids.items())
-    ]
-    return items[0] if len(items) == 1 else F.least(*items)
+    ids = sorted(model.centroids)
+    tmp = [f"_d{i}" for i in range(len(ids))]
+    with_d = df.withColumns({t: _distance(zs, model.centroids[cid]) for t, cid in zip(tmp, ids)})
+    best = F.least(*[F.col(t) for t in tmp]) if len(tmp) > 1 else F.col(tmp[0])
+    with_best = with_d.withColumn(distance, best)
+    pick = None
+    for t, cid in zip(tmp, ids):
+        hit = F.col(t) == F.col(distance)
+        pick = F.when(hit, F.lit(cid).cast("bigint")) if pick is None else pick.when(hit, F.lit(cid).cast("bigint"))
+    return with_best.withColumn(centroid, pick).drop(*tmp)
 
 
 def risk_band(distance: Column, moderate: float = MODERATE_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> Column:
@@ -148,12 +164,12 @@ def score(df: DataFrame, model: ProfileModel, moderate: float = MODERATE_THRESHO
     ``classificacao_risco``. The nearest centroid is computed once per row.
     """
     zs = z_columns(model)
-    near = nearest(model, [z for z in zs])
-    scored = df.withColumn("_near", near)
-    d = F.col("_near.distance")
-    return scored.select(
-        *[F.col(c) for c in df.columns],
-        F.col("_near.centroid_id").alias("cluster_perfil_operacao"),
+    keep = [F.col(c) for c in df.columns]
+    near = with_nearest(df, model, zs, "_dist", "_cid")
+    d = F.col("_dist")
+    return near.select(
+        *keep,
+        F.col("_cid").alias("cluster_perfil_operacao"),
         d.alias("distance"),
         F.round(d, 2).alias("score_anomalia_distancia"),
         risk_band(d, moderate, critical).alias("classificacao_risco"),
@@ -223,45 +239,89 @@ def fit_scaler(df: DataFrame, features: tuple[str, ...] = MEASURES) -> ScalerSta
     )
 
 
-def _pick_seeds(points: list[tuple[float, ...]], k: int) -> list[tuple[float, ...]]:
-    """Farthest-first choice of k distinct seeds among candidate points."""
+def _pick_seeds(points: list[tuple[float, ...]], k: int, rounds: int = 100) -> list[tuple[float, ...]]:
+    """k distinct starting centroids from a bounded set of candidate points.
+
+    The first k distinct candidates (candidates come in hash order, so this
+    is a spread-out, typical choice rather than a set of outliers), refined
+    by Lloyd steps over the candidates themselves (a few thousand points, on the
+    driver), so the passes over the full data start close to a stationary
+    partition. Returns fewer than k points only when the candidates hold
+    fewer than k distinct vectors.
+    """
     distinct = list(dict.fromkeys(points))
     if len(distinct) < k:
         return distinct
-    seeds = [distinct[0]]
-    while len(seeds) < k:
-        best = max(
-            (p for p in distinct if p not in seeds),
-            key=lambda p: min(sum((a - b) ** 2 for a, b in zip(p, s)) for s in seeds),
-        )
-        seeds.append(best)
-    return seeds
+    pts = np.asarray(distinct, dtype=float)
+    weights = np.asarray([points.count(p) for p in distinct], dtype=float) if len(points) != len(distinct) else np.ones(len(pts))
+    chosen = list(range(k))
+    cents = pts[chosen].copy()
+    for _ in range(rounds):
+        dist = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+        label = dist.argmin(axis=1)
+        new = cents.copy()
+        for c in range(k):
+            mask = label == c
+            if mask.any():
+                new[c] = np.average(pts[mask], axis=0, weights=weights[mask])
+        if np.allclose(new, cents, rtol=0, atol=1e-12):
+            break
+        cents = new
+    if len({tuple(c) for c in cents}) < k:
+        cents = pts[chosen]
+    return [tuple(float(x) for x in c) for c in cents]
+
+
+def _lloyd_step(
+    zdf: DataFrame, features: tuple[str, ...], centroids: dict[int, tuple[float, ...]], znames: list[str]
+) -> tuple[dict[int, int], dict[int, tuple[float, ...]]]:
+    """Assign every row to its nearest centroid and average each cluster.
+
+    One aggregation over k keys: each task reduces its rows to k partial
+    sums before the exchange, so the shuffle moves k rows per task. A
+    cluster that gets no rows keeps its centroid.
+    """
+    model = ProfileModel(features, {}, {}, centroids)
+    assigned = with_nearest(zdf, model, [F.col(c) for c in znames], "_dist", "_cid")
+    rows = assigned.groupBy("_cid").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(z).alias(z) for z in znames]).collect()
+    sizes = {c: 0 for c in centroids}
+    moved = dict(centroids)
+    for r in rows:
+        cid = int(r["_cid"])
+        sizes[cid] = int(r["_n"])
+        moved[cid] = tuple(r[z] / sizes[cid] for z in znames)
+    return sizes, moved
 
 
 def train_kmeans(
     df: DataFrame,
     k: int = 3,
     features: tuple[str, ...] = MEASURES,
-    max_iter: int = 100,
-    tol: float = 1e-9,
-    candidates: int = 256,
+    max_iter: int = 200,
+    tol: float = 1e-3,
+    candidates: int = 4096,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
 ) -> ProfileModel:
     """Train K-means profiles on the standardized features of every row.
 
     Lloyd's algorithm as Spark aggregations: each iteration assigns every row
-    to its nearest centroid with column expressions and averages the
-    assigned z-vectors with one grouped aggregation over k keys (partial
-    aggregation in each task, k rows per task in the shuffle). Only k
+    to its nearest centroid with column expressions and sums the assigned
+    z-vectors per centroid (k partial sums per task in the shuffle). Only k
     centroids travel to the driver per iteration. Seeds are the farthest-first
     choice among the ``candidates`` rows with the smallest hash of their
     z-vector, so training is deterministic and independent of partitioning.
-    Stops when no centroid moves more than ``tol``. An empty cluster keeps
-    its centroid. Fewer than k distinct z-vectors is an error.
+    Stops when every centroid lies within ``tol`` of the mean of the rows
+    nearest to it (a stationary partition, measured on all rows), or after
+    ``max_iter`` passes. An empty cluster keeps its centroid. Fewer than k distinct z-vectors is an error.
     """
     stats = fit_scaler(df, features)
-    zdf = df.select(*z_columns(stats, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    zdf = df.select(*z_columns(stats, features))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if zdf.rdd.getNumPartitions() < parallelism:
+        # few large input files: spread the cached features over every core
+        zdf = zdf.repartition(parallelism)
+    zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
         zcols = [F.col(c) for c in znames]
@@ -277,28 +337,14 @@ def train_kmeans(
         centroids = {i + 1: s for i, s in enumerate(seeds)}
         sizes: dict[int, int] = {}
         for _ in range(max_iter):
-            model = ProfileModel(features, {}, {}, centroids)
-            near = nearest(model, zcols)
-            rows = (
-                zdf.groupBy(near.getField("centroid_id").alias("cid"))
-                .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in znames])
-                .collect()
-            )
-            sizes = {cid: 0 for cid in centroids}
-            moved = dict(centroids)
-            for r in rows:
-                sizes[int(r.cid)] = int(r.n)
-                moved[int(r.cid)] = tuple(float(r[c]) for c in znames)
-            shift = max(max(abs(a - b) for a, b in zip(moved[c], centroids[c])) for c in centroids)
-            centroids = moved
-            if shift <= tol:
+            sizes, means = _lloyd_step(zdf, features, centroids, znames)
+            gap = max(max(abs(a - b) for a, b in zip(means[c], centroids[c])) for c in centroids)
+            if gap <= tol:
+                # every centroid is within tol of the mean of the rows nearest to it
                 break
-        # sizes of the final centroids
-        model = ProfileModel(features, {}, {}, centroids)
-        rows = zdf.groupBy(nearest(model, zcols).getField("centroid_id").alias("cid")).count().collect()
-        sizes = {cid: 0 for cid in centroids}
-        for r in rows:
-            sizes[int(r.cid)] = int(r["count"])
+            centroids = means
+        else:
+            sizes, _ = _lloyd_step(zdf, features, centroids, znames)
     finally:
         zdf.unpersist()
     return ProfileModel(

@@ -38,9 +38,9 @@ def test_centroids_are_stationary(spark):
     df, _ = blobs(spark, n=40)
     model = train_kmeans(df, k=3)
     zs = [F.col(f"z_{m}") for m in MEASURES]
-    from aquaflux.operators.profiles import z_columns, nearest
+    from aquaflux.operators.profiles import with_nearest, z_columns
 
-    z = df.select(*z_columns(model)).withColumn("c", nearest(model).getField("centroid_id"))
+    z = with_nearest(df.select(*z_columns(model)), model, centroid="c")
     means = {r.c: r for r in z.groupBy("c").agg(*[F.avg(c).alias(c._jc.toString()) for c in zs]).collect()}
     for cid, coords in model.centroids.items():
         for i, m in enumerate(MEASURES):
