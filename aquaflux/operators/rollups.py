@@ -161,3 +161,17 @@ def state_daily_summary(silver: DataFrame) -> DataFrame:
         .withColumn("pct_anomalias", rounded_pct("total_alertas_anomalia", "total_leituras"))
         .select("estado", "data_leitura", "total_leituras", "total_alertas_anomalia", "avg_vazao_lps", "pct_anomalias")
     )
+
+
+def hourly_flow_profile(silver: DataFrame) -> DataFrame:
+    """Per unit and UTC hour of day over all days: readings, mean and peak flow, mean pressure.
+
+    The daily shape of demand per plant; the night hours are the baseline a
+    leak raises. Rows without an event time have a null hour.
+    """
+    return silver.groupBy("unidade_operacional", F.hour("timestamp_evento").alias("hora_utc")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        rounded_mean("vazao_lps").alias("avg_vazao_lps"),
+        F.round(F.max("vazao_lps"), 2).alias("max_vazao_lps"),
+        rounded_mean("pressao_psi").alias("avg_pressao_psi"),
+    )

@@ -244,6 +244,19 @@ def approx_distinct_meters_daily(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def unit_hourly_flow_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and UTC hour of day: readings, mean and peak flow, mean pressure."""
+    return rollups.hourly_flow_profile(readings(spark, tables_dir))
+
+
+UNIT_HOURLY_FLOW_PROFILE_SQL = f"""
+SELECT unidade_operacional, CAST(hour(timestamp_evento) AS INTEGER) AS hora_utc, count(*) AS readings,
+  {q.rounded_mean('vazao_lps')} AS avg_vazao_lps, round(max(vazao_lps), 2) AS max_vazao_lps,
+  {q.rounded_mean('pressao_psi')} AS avg_pressao_psi
+FROM meter_readings GROUP BY ALL
+"""
+
+
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver's 17 columns as stored."""
     return readings(spark, tables_dir).select(*SILVER_COLUMNS)
