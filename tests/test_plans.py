@@ -31,3 +31,29 @@ def test_scoring_has_no_python_and_no_exchange(spark):
 def test_one_shuffle_per_rollup(spark):
     text = plan(silver_reports.meter_daily_summary(spark, tables("sf0.001")))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_state_month_slice_prunes_partitions(spark, scratch):
+    from aquaflux.plans.silver_jobs import state_month
+    from aquaflux.plans.tables import readings
+    from aquaflux.sources.layers import read_silver, write_silver
+
+    path = scratch("silver")
+    write_silver(readings(spark, tables("sf0.001")), path)
+    sliced = state_month(read_silver(spark, path), "AQ", 2025, "04")
+    text = plan(sliced)
+    assert "PartitionFilters: [isnotnull(estado" in text and "(estado" in text and "(mes" in text
+    assert "PushedFilters: []" in text
+    assert sliced.count() == readings(spark, tables("sf0.001")).where("estado = 'AQ' AND ano = 2025 AND mes = '04'").count()
+
+
+def test_silver_load_never_shuffles_silver(spark, scratch):
+    from aquaflux.plans.silver_jobs import drop_known_ids
+    from aquaflux.plans.tables import readings
+
+    silver = readings(spark, tables("sf0.001"))
+    batch = silver.select("event_id").limit(10)
+    text = plan(drop_known_ids(spark, batch, silver, 10))
+    assert "LeftSemi, BuildRight" in text and "LeftAnti" in text
+    scan = [line for line in text.splitlines() if "meter_readings.parquet" in line and "ReadSchema: struct<event_id:string>" in line]
+    assert scan
