@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 # Largest number of touched unit-days shipped to every task in a refresh.
 BROADCAST_MAX_KEYS = 1_000_000
 
+# Largest number of states listed literally as a partition filter in a refresh.
+MAX_LISTED_STATES = 10_000
+
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
@@ -68,6 +71,24 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
     return cond
 
 
+def _touched_states(touched: DataFrame):
+    """A filter keeping rows of the touched states.
+
+    With at most ``MAX_LISTED_STATES`` states it is a literal predicate on
+    ``estado``, which Spark turns into a partition filter: only those state
+    folders are listed and read. Otherwise it is a semi-join on the states.
+    """
+    rows = touched.select("estado").distinct().limit(MAX_LISTED_STATES + 1).collect()
+    if len(rows) <= MAX_LISTED_STATES:
+        values = [r.estado for r in rows]
+        pred = F.col("estado").isin([v for v in values if v is not None])
+        if None in values:
+            pred = pred | F.col("estado").isNull()
+        return lambda df: df.where(pred)
+    states = touched.select("estado").distinct()
+    return lambda df: df.join(states, df.estado.eqNullSafe(states.estado), "left_semi")
+
+
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: DataFrame, as_of=None) -> LayerCounts:
     """Refresh gold after ``load`` was appended to silver.
 
@@ -85,10 +106,9 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
     if n_touched == 0:
         return LayerCounts(written=0)
     keys = F.broadcast(touched) if n_touched <= BROADCAST_MAX_KEYS else touched
-    states = touched.select("estado").distinct()
-    silver = read_silver(spark, silver_path)
-    # estado is both a gold key and silver's first partition level: prune by it
-    silver = silver.join(F.broadcast(states), silver.estado.eqNullSafe(states.estado), "left_semi")
+    # estado is both a gold key and the first partition level of silver and gold
+    in_states = _touched_states(touched)
+    silver = in_states(read_silver(spark, silver_path))
     day = silver.withColumn("data_leitura", event_date())
     affected = day.join(keys, _null_safe_keys(day, keys), "left_semi").drop("data_leitura")
     recomputed = affected.groupBy(
@@ -97,7 +117,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
     recomputed = _finish(recomputed, as_of)
     old = read_gold(spark, gold_path, missing_ok=True)
     if old is not None:
-        old = old.join(F.broadcast(states), old.estado.eqNullSafe(states.estado), "left_semi")
+        old = in_states(old)
         kept = old.join(keys, _null_safe_keys(old, keys), "left_anti").withColumn("_rows", F.lit(0).cast("bigint"))
         recomputed = recomputed.unionByName(kept.select(*GOLD_COLUMNS, "_rows"))
     staged = _stage(spark, recomputed, "gold-refresh")
