@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -249,11 +250,12 @@ def _pick_seeds(points: list[tuple[float, ...]], k: int, rounds: int = 100) -> l
     partition. Returns fewer than k points only when the candidates hold
     fewer than k distinct vectors.
     """
-    distinct = list(dict.fromkeys(points))
+    counts = Counter(points)
+    distinct = list(counts)
     if len(distinct) < k:
         return distinct
     pts = np.asarray(distinct, dtype=float)
-    weights = np.asarray([points.count(p) for p in distinct], dtype=float) if len(points) != len(distinct) else np.ones(len(pts))
+    weights = np.asarray([counts[p] for p in distinct], dtype=float)
     chosen = list(range(k))
     cents = pts[chosen].copy()
     for _ in range(rounds):
@@ -299,7 +301,7 @@ def train_kmeans(
     features: tuple[str, ...] = MEASURES,
     max_iter: int = 200,
     tol: float = 1e-3,
-    candidates: int = 4096,
+    candidates: int = 16384,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
 ) -> ProfileModel:
