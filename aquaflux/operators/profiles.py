@@ -240,6 +240,17 @@ def fit_scaler(df: DataFrame, features: tuple[str, ...] = MEASURES) -> ScalerSta
     )
 
 
+def _standardize_row(row, stats: ScalerStats, features: tuple[str, ...]) -> tuple[float, ...]:
+    """The z-vector of one collected row, by the same rule as ``z_score``."""
+    out = []
+    for f in features:
+        v, mean, std = row[f], stats.means.get(f), stats.stddevs.get(f)
+        usable = std is not None and mean is not None and math.isfinite(std) and std != 0
+        ok = v is not None and math.isfinite(v)
+        out.append((v - mean) / std if usable and ok else 0.0)
+    return tuple(out)
+
+
 def _pick_seeds(points: list[tuple[float, ...]], k: int, rounds: int = 100) -> list[tuple[float, ...]]:
     """k distinct starting centroids from a bounded set of candidate points.
 
@@ -300,7 +311,7 @@ def train_kmeans(
     k: int = 3,
     features: tuple[str, ...] = MEASURES,
     max_iter: int = 200,
-    tol: float = 1e-3,
+    tol: float = 2.5e-3,
     candidates: int = 16384,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
@@ -310,12 +321,15 @@ def train_kmeans(
     Lloyd's algorithm as Spark aggregations: each iteration assigns every row
     to its nearest centroid with column expressions and sums the assigned
     z-vectors per centroid (k partial sums per task in the shuffle). Only k
-    centroids travel to the driver per iteration. Seeds are the farthest-first
-    choice among the ``candidates`` rows with the smallest hash of their
-    z-vector, so training is deterministic and independent of partitioning.
-    Stops when every centroid lies within ``tol`` of the mean of the rows
-    nearest to it (a stationary partition, measured on all rows), or after
-    ``max_iter`` passes. An empty cluster keeps its centroid. Fewer than k distinct z-vectors is an error.
+    centroids travel to the driver per iteration.
+
+    Starting centroids come from the ``candidates`` rows with the smallest
+    hash of their raw values (a bounded set, clustered on the driver), so
+    training is deterministic and independent of partitioning. The passes
+    over all rows stop when every centroid lies within ``tol`` of the mean of
+    the rows nearest to it (a stationary partition, measured on all rows), or
+    after ``max_iter`` passes. An empty cluster keeps its centroid. Fewer than
+    k distinct z-vectors is an error.
     """
     stats = fit_scaler(df, features)
     zdf = df.select(*z_columns(stats, features))
@@ -326,10 +340,11 @@ def train_kmeans(
     zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
-        zcols = [F.col(c) for c in znames]
-        # top-N by hash runs as a per-task top-N, without shuffling the rows
-        cand_rows = zdf.orderBy(F.xxhash64(*zcols), *zcols).limit(max(candidates, k)).collect()
-        seeds = _pick_seeds([tuple(float(r[c]) for c in znames) for r in cand_rows], k)
+        # candidates: the rows with the smallest hash of their raw values, a
+        # per-task top-N without shuffling rows, independent of partitioning
+        raw = [F.col(f) for f in features]
+        cand_rows = df.select(*raw).orderBy(F.xxhash64(*raw), *raw).limit(max(candidates, k)).collect()
+        seeds = _pick_seeds([_standardize_row(r, stats, features) for r in cand_rows], k)
         if len(seeds) < k:
             # many repeated vectors among the candidates: look for k distinct ones
             rows = zdf.dropDuplicates(znames).limit(k).collect()
