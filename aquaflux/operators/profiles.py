@@ -251,15 +251,43 @@ def _standardize_row(row, stats: ScalerStats, features: tuple[str, ...]) -> tupl
     return tuple(out)
 
 
-def _pick_seeds(points: list[tuple[float, ...]], k: int, rounds: int = 100) -> list[tuple[float, ...]]:
+def _refine(pts: np.ndarray, weights: np.ndarray, cents: np.ndarray, rounds: int) -> tuple[np.ndarray, float, float]:
+    """Weighted Lloyd steps over the candidate points.
+
+    Returns the centroids, their weighted squared error and the smallest
+    cluster's share of the weight.
+    """
+    k = len(cents)
+    for _ in range(rounds):
+        label = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        total = np.bincount(label, weights, minlength=k)
+        sums = np.stack([np.bincount(label, weights * pts[:, j], minlength=k) for j in range(pts.shape[1])], axis=1)
+        new = np.where(total[:, None] > 0, sums / np.maximum(total, 1e-300)[:, None], cents)
+        shift = float(np.abs(new - cents).max())
+        cents = new
+        if shift < 1e-6:
+            break
+    dist = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+    label, d2 = dist.argmin(axis=1), dist.min(axis=1)
+    share = min(float(weights[label == c].sum()) for c in range(k)) / float(weights.sum())
+    return cents, float((d2 * weights).sum()), share
+
+
+def _pick_seeds(
+    points: list[tuple[float, ...]], k: int, starts: int = 8, rounds: int = 50, min_share: float = 0.01
+) -> list[tuple[float, ...]]:
     """k distinct starting centroids from a bounded set of candidate points.
 
-    The first k distinct candidates (candidates come in hash order, so this
-    is a spread-out, typical choice rather than a set of outliers), refined
-    by Lloyd steps over the candidates themselves (a few thousand points, on the
-    driver), so the passes over the full data start close to a stationary
-    partition. Returns fewer than k points only when the candidates hold
-    fewer than k distinct vectors.
+    Several starts are refined by Lloyd steps over the candidates themselves
+    (a few thousand points, on the driver): the first k distinct candidates
+    (candidates come in hash order, so a typical choice) and k-means++ draws
+    from a fixed random seed. Among the starts whose every cluster holds at
+    least ``min_share`` of the candidates (an operating profile is a real
+    share of operation, not a handful of saturated readings), the one with
+    the least weighted squared error wins; without such a start, the least
+    error overall. The passes over the full data then begin close to a good
+    stationary partition. Returns fewer than k points only when the candidates hold fewer
+    than k distinct vectors.
     """
     counts = Counter(points)
     distinct = list(counts)
@@ -267,22 +295,26 @@ def _pick_seeds(points: list[tuple[float, ...]], k: int, rounds: int = 100) -> l
         return distinct
     pts = np.asarray(distinct, dtype=float)
     weights = np.asarray([counts[p] for p in distinct], dtype=float)
-    chosen = list(range(k))
-    cents = pts[chosen].copy()
-    for _ in range(rounds):
-        dist = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-        label = dist.argmin(axis=1)
-        new = cents.copy()
-        for c in range(k):
-            mask = label == c
-            if mask.any():
-                new[c] = np.average(pts[mask], axis=0, weights=weights[mask])
-        if np.allclose(new, cents, rtol=0, atol=1e-12):
-            break
-        cents = new
-    if len({tuple(c) for c in cents}) < k:
-        cents = pts[chosen]
-    return [tuple(float(x) for x in c) for c in cents]
+    rng = np.random.default_rng(20250301)
+    inits = [pts[:k].copy()]
+    for _ in range(starts - 1):
+        chosen = [int(rng.choice(len(pts), p=weights / weights.sum()))]
+        d2 = ((pts - pts[chosen[0]]) ** 2).sum(axis=1)
+        while len(chosen) < k:
+            w = d2 * weights
+            nxt = int(rng.choice(len(pts), p=w / w.sum())) if w.sum() > 0 else int(np.argmax(d2))
+            chosen.append(nxt)
+            d2 = np.minimum(d2, ((pts - pts[nxt]) ** 2).sum(axis=1))
+        inits.append(pts[chosen].copy())
+    best, best_key = inits[0], None
+    for init in inits:
+        cents, err, share = _refine(pts, weights, init, rounds)
+        if len({tuple(c) for c in cents}) < k:
+            continue
+        key = (share < min_share, err)
+        if best_key is None or key < best_key:
+            best, best_key = cents, key
+    return [tuple(float(x) for x in c) for c in best]
 
 
 def _lloyd_step(
