@@ -47,7 +47,9 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of=None
     staged = _stage(spark, _finish(with_rows, as_of), "gold-build")
     totals = staged.agg(F.count(F.lit(1)).alias("g"), F.sum("_rows").alias("s")).first()
     write_gold(staged.select(*GOLD_COLUMNS), gold_path)
-    return LayerCounts(read=int(totals.s or 0), written=int(totals.g))
+    counts = LayerCounts(read=int(totals.s or 0), written=int(totals.g))
+    log.info("gold build: %d silver rows read, %d gold rows written to %s", counts.read, counts.written, gold_path)
+    return counts
 
 
 def _gold_aggs():

@@ -10,6 +10,8 @@ retried or the caller reads the result after silver has changed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from aquaflux.session import path_exists, use_utc, work_dir
 from aquaflux.sources.bronze import read_bronze
 from aquaflux.sources.layers import LayerCounts, read_silver, write_silver
 
+log = logging.getLogger(__name__)
+
 # Largest number of batch ids shipped to every task to pre-filter silver's ids.
 BROADCAST_MAX_IDS = 2_000_000
 
@@ -77,6 +81,10 @@ def load_silver(
     counts.written = appended.count()
     if counts.written:
         write_silver(appended, silver_path)
+    log.info(
+        "silver load (%s): %d bronze lines, %d unique events, %d rows appended to %s",
+        mode, counts.read, counts.unique, counts.written, silver_path,
+    )
     return appended, counts
 
 
