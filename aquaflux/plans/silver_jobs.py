@@ -54,19 +54,22 @@ def load_silver(
     silver_path: str,
     mode: str = "new_only",
     as_of=None,
+    modified_after=None,
 ) -> tuple[DataFrame, LayerCounts]:
     """Load bronze into silver; returns the appended rows and the counts.
 
     ``mode="new_only"`` (default) drops events whose id silver already holds,
     so a rerun appends nothing. ``mode="append"`` appends every unique event
     of bronze again, as a plain rerun of the load does.
+    ``modified_after`` restricts the read to bronze files modified after
+    that instant (see ``read_bronze``); by default all of bronze is read.
     Counts: ``read`` raw lines, ``unique`` distinct event ids, ``written``
     rows appended.
     """
     if mode not in ("new_only", "append"):
         raise ValueError(f"unknown load mode: {mode}")
     use_utc(spark)
-    raw = read_bronze(spark, bronze_path, recursive=True)
+    raw = read_bronze(spark, bronze_path, recursive=True, modified_after=modified_after)
     events = deduplicate(flatten_events(raw), count_as="_lines")
     staged = _stage(spark, events, "bronze-unique")
     totals = staged.agg(F.count(F.lit(1)).alias("u"), F.sum("_lines").alias("r")).first()

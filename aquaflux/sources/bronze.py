@@ -7,6 +7,9 @@ that is not one JSON object becomes a row of nulls instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,20 +31,26 @@ def _blank_bad_lines(df: DataFrame, corrupt: Column) -> DataFrame:
     return df.select(*[F.when(ok, F.col(c)).alias(c) for c in RAW_FIELDS])
 
 
-def read_bronze(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_bronze(
+    spark: SparkSession, path: str, recursive: bool = True, modified_after: dt.datetime | None = None
+) -> DataFrame:
     """Read bronze lines as raw all-text events.
 
     ``recursive=True`` reads every file below ``path`` at any depth, whatever
     its extension ('.json' files of batch loads and '.txt' files of the
     streaming sink alike). ``recursive=False`` reads only the '*.json' files
-    directly under ``path``. One row per line; columns are the raw event
-    fields, ``leitura`` a struct of the five measure texts.
+    directly under ``path``. ``modified_after`` skips files last modified
+    before that instant, so a daily load can read only what landed since
+    the previous one. One row per line; columns are the raw event fields,
+    ``leitura`` a struct of the five measure texts.
     """
     reader = (
         spark.read.schema(_READ_SCHEMA)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     )
+    if modified_after is not None:
+        reader = reader.option("modifiedAfter", _local_time_text(spark, modified_after))
     if recursive:
         df = reader.option("recursiveFileLookup", "true").json(path)
     else:
@@ -49,6 +58,29 @@ def read_bronze(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     return _blank_bad_lines(df, F.col(CORRUPT_COLUMN))
 
 
+def _local_time_text(spark: SparkSession, instant: dt.datetime) -> str:
+    """An instant as the session-local 'YYYY-MM-DDTHH:mm:ss' text file options expect."""
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    return instant.astimezone(ZoneInfo(zone)).strftime("%Y-%m-%dT%H:%M:%S")
+
+
+def bronze_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming source of the bronze lines of every file under ``path``.
+
+    The stream's checkpoint remembers which files were read, so a load that
+    consumes it (``start_silver_stream``) reads each landed file once: run
+    daily with the available-now trigger, it touches only the files landed
+    since the previous run instead of all of bronze. One row per line, in
+    the ``value`` column.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
+
+
 def parse_messages(
     messages: DataFrame,
     value: str = "value",

@@ -69,3 +69,40 @@ def test_daily_summary_stream_equals_batch_rollup(spark, scratch):
     want = sorted(map(tuple, daily_summary(df).drop("data_processamento_gold").collect()), key=repr)
     assert got == want
     assert len(GOLD_COLUMNS) == 14
+
+
+def test_incremental_load_from_the_bronze_file_stream(spark, scratch):
+    import os
+
+    from aquaflux.sources.bronze import bronze_file_stream
+
+    bronze, silver, ck = scratch("bronze"), scratch("silver"), scratch("ck")
+    local = bronze.replace("file:", "")
+    os.makedirs(local + "/2025/03/01")
+    with open(local + "/2025/03/01/a.json", "w", encoding="utf-8") as fh:
+        fh.write("".join(body(i) + "\n" for i in range(4)))
+    start_silver_stream(spark, bronze_file_stream(spark, bronze), silver, ck).awaitTermination()
+    os.makedirs(local + "/stream")
+    with open(local + "/stream/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("".join(body(i) + "\n" for i in range(2, 9)))
+    start_silver_stream(spark, bronze_file_stream(spark, bronze), silver, ck).awaitTermination()
+    ids = sorted(r.event_id for r in read_silver(spark, silver).collect())
+    assert ids == sorted({f"ev-{i % 7}" for i in range(9)})
+
+
+def test_modified_after_reads_only_newer_files(spark, scratch):
+    import os
+    import time
+
+    from aquaflux.sources.bronze import read_bronze
+
+    bronze = scratch("bronze").replace("file:", "")
+    os.makedirs(bronze)
+    with open(bronze + "/old.json", "w", encoding="utf-8") as fh:
+        fh.write(body(1) + "\n")
+    time.sleep(1.2)
+    cut = dt.datetime.now(dt.timezone.utc)
+    time.sleep(1.2)
+    with open(bronze + "/new.json", "w", encoding="utf-8") as fh:
+        fh.write(body(2) + "\n")
+    assert [r.event_id for r in read_bronze(spark, bronze, modified_after=cut).collect()] == ["ev-2"]
