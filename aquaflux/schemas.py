@@ -1,6 +1,6 @@
-"""Column names, schemas and constants of the telemetry data contract.
+"""Column names, schemas and constants of the telemetry layers.
 
-The column names are the contract between the producers, the silver and gold
+The column names are shared by the producers' messages, the silver and gold
 layers and the SQL views; every function in the package defaults to them.
 """
 
