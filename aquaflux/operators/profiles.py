@@ -338,6 +338,17 @@ def _lloyd_step(
     return sizes, moved
 
 
+def _mllib_centers(zdf: DataFrame, znames: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
+    """Cluster centers of MLlib's k-means over the standardized vectors (empty if not k distinct)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    vectors = VectorAssembler(inputCols=znames, outputCol="_features").transform(zdf).select("_features")
+    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", initMode="k-means||").fit(vectors)
+    centers = [tuple(float(x) for x in c) for c in fitted.clusterCenters()]
+    return centers if len(set(centers)) == k else []
+
+
 def train_kmeans(
     df: DataFrame,
     k: int = 3,
@@ -347,6 +358,8 @@ def train_kmeans(
     candidates: int = 16384,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
+    method: str = "lloyd",
+    seed: int = 1,
 ) -> ProfileModel:
     """Train K-means profiles on the standardized features of every row.
 
@@ -362,7 +375,14 @@ def train_kmeans(
     the rows nearest to it (a stationary partition, measured on all rows), or
     after ``max_iter`` passes. An empty cluster keeps its centroid. Fewer than
     k distinct z-vectors is an error.
+
+    ``method="mllib"`` starts instead from MLlib's k-means (k-means||
+    initialization with ``seed``) on the same standardized vectors; the
+    passes above then confirm, or continue to, a stationary partition and
+    count the rows nearest to each centroid.
     """
+    if method not in ("lloyd", "mllib"):
+        raise ValueError(f"unknown training method: {method}")
     stats = fit_scaler(df, features)
     zdf = df.select(*z_columns(stats, features))
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -383,6 +403,8 @@ def train_kmeans(
             seeds = _pick_seeds([tuple(float(r[c]) for c in znames) for r in rows], k)
         if len(seeds) < k:
             raise ValueError(f"fewer than {k} distinct standardized points to train on")
+        if method == "mllib":
+            seeds = _mllib_centers(zdf, znames, k, seed, max_iter) or seeds
         centroids = {i + 1: s for i, s in enumerate(seeds)}
         sizes: dict[int, int] = {}
         for _ in range(max_iter):

@@ -84,3 +84,11 @@ def test_model_store_replaces_and_round_trips(spark, scratch):
     a = score(df, second).select("cluster_perfil_operacao", "distance").collect()
     b = score(df, back).select("cluster_perfil_operacao", "distance").collect()
     assert a == b
+
+
+def test_mllib_start_recovers_separated_groups(spark):
+    df, _ = blobs(spark, n=40)
+    model = train_kmeans(df, k=3, method="mllib")
+    assert sorted(model.sizes.values()) == [40, 40, 40]
+    with pytest.raises(ValueError):
+        train_kmeans(df, k=3, method="other")
