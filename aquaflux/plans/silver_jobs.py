@@ -36,16 +36,22 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def drop_known_ids(spark: SparkSession, batch: DataFrame, silver: DataFrame, batch_ids: int) -> DataFrame:
     """Rows of ``batch`` whose event id silver does not hold; null matches null.
 
-    When the batch's ids are few (``batch_ids`` at most ``BROADCAST_MAX_IDS``)
-    they are broadcast and silver's id column is filtered by a hash probe in
-    each scan task, so silver is never shuffled; the survivors form a small
-    anti-join. Otherwise both sides are shuffled by id.
+    ``batch`` holds each id once and ``batch_ids`` is its row count. Silver's
+    ids are collapsed with ``distinct`` (a map-side partial aggregation), so an
+    id silver holds many times, the null id included, costs one row per task
+    rather than a skewed partition. When the batch's ids are few (at most
+    ``BROADCAST_MAX_IDS``) they are broadcast and silver's id column is
+    filtered by a hash probe in each scan task, so silver is never shuffled;
+    the ids found are then at most ``batch_ids`` rows and are broadcast to
+    the anti-join. Otherwise both sides are shuffled by id.
     """
     keys = batch.select("event_id")
     ids = silver.select("event_id")
     if batch_ids <= BROADCAST_MAX_IDS:
-        ids = ids.join(F.broadcast(keys), ids.event_id.eqNullSafe(keys.event_id), "left_semi")
-    return batch.join(ids, batch.event_id.eqNullSafe(ids.event_id), "left_anti")
+        known = ids.join(F.broadcast(keys), ids.event_id.eqNullSafe(keys.event_id), "left_semi").distinct()
+        return batch.join(F.broadcast(known), batch.event_id.eqNullSafe(known.event_id), "left_anti")
+    known = ids.distinct()
+    return batch.join(known, batch.event_id.eqNullSafe(known.event_id), "left_anti")
 
 
 def load_silver(
