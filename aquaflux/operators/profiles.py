@@ -276,17 +276,17 @@ def _refine(pts: np.ndarray, weights: np.ndarray, cents: np.ndarray, rounds: int
 def _pick_seeds(
     points: list[tuple[float, ...]], k: int, starts: int = 8, rounds: int = 50, min_share: float = 0.01
 ) -> list[tuple[float, ...]]:
-    """k distinct starting centroids from a bounded set of candidate points.
+    """k distinct starting centroids from a bounded pool of rows.
 
-    Several starts are refined by Lloyd steps over the candidates themselves
-    (a few thousand points, on the driver): the first k distinct candidates
-    (candidates come in hash order, so a typical choice) and k-means++ draws
+    Several starts are refined by Lloyd steps over the pooled points themselves
+    (at most a few tens of thousands, on the driver): the first k distinct pooled points
+    (pooled points come in hash order, so a typical choice) and k-means++ draws
     from a fixed random seed. Among the starts whose every cluster holds at
-    least ``min_share`` of the candidates (an operating profile is a real
+    least ``min_share`` of the pooled points (an operating profile is a real
     share of operation, not a handful of saturated readings), the one with
     the least weighted squared error wins; without such a start, the least
     error overall. The passes over the full data then begin close to a good
-    stationary partition. Returns fewer than k points only when the candidates hold fewer
+    stationary partition. Returns fewer than k points only when the pooled points hold fewer
     than k distinct vectors.
     """
     counts = Counter(points)
@@ -355,7 +355,7 @@ def train_kmeans(
     features: tuple[str, ...] = MEASURES,
     max_iter: int = 200,
     tol: float = 2.5e-3,
-    candidates: int = 16384,
+    seed_pool: int = 16384,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
     method: str = "lloyd",
@@ -368,7 +368,7 @@ def train_kmeans(
     z-vectors per centroid (k partial sums per task in the shuffle). Only k
     centroids travel to the driver per iteration.
 
-    Starting centroids come from the ``candidates`` rows with the smallest
+    Starting centroids come from the ``seed_pool`` rows with the smallest
     hash of their raw values (a bounded set, clustered on the driver), so
     training is deterministic and independent of partitioning. The passes
     over all rows stop when every centroid lies within ``tol`` of the mean of
@@ -392,13 +392,13 @@ def train_kmeans(
     zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
-        # candidates: the rows with the smallest hash of their raw values, a
+        # seed pool: the rows with the smallest hash of their raw values, a
         # per-task top-N without shuffling rows, independent of partitioning
         raw = [F.col(f) for f in features]
-        cand_rows = df.select(*raw).orderBy(F.xxhash64(*raw), *raw).limit(max(candidates, k)).collect()
-        seeds = _pick_seeds([_standardize_row(r, stats, features) for r in cand_rows], k)
+        pool_rows = df.select(*raw).orderBy(F.xxhash64(*raw), *raw).limit(max(seed_pool, k)).collect()
+        seeds = _pick_seeds([_standardize_row(r, stats, features) for r in pool_rows], k)
         if len(seeds) < k:
-            # many repeated vectors among the candidates: look for k distinct ones
+            # many repeated vectors in the seed pool: look for k distinct ones
             rows = zdf.dropDuplicates(znames).limit(k).collect()
             seeds = _pick_seeds([tuple(float(r[c]) for c in znames) for r in rows], k)
         if len(seeds) < k:
