@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aquaflux.operators.events import stamp_processing_time
 from aquaflux.operators.rollups import event_date, gold_metrics
 from aquaflux.schemas import GOLD_COLUMNS, GOLD_KEYS
-from aquaflux.session import use_utc, work_dir
+from aquaflux.session import remove_own_folder, use_utc, work_dir
 from aquaflux.sources.layers import LayerCounts, overwrite_gold_partitions, read_gold, read_silver, write_gold
 
 log = logging.getLogger(__name__)
@@ -22,10 +22,10 @@ BROADCAST_MAX_KEYS = 1_000_000
 MAX_LISTED_STATES = 10_000
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of=None) -> LayerCounts:
@@ -44,9 +44,10 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of=None
     with_rows = silver.groupBy(
         "estado", "cidade", "unidade_operacional", event_date().alias("data_leitura")
     ).agg(*_gold_aggs(), F.count(F.lit(1)).alias("_rows"))
-    staged = _stage(spark, _finish(with_rows, as_of), "gold-build")
+    staged, stage_path = _stage(spark, _finish(with_rows, as_of), "gold-build")
     totals = staged.agg(F.count(F.lit(1)).alias("g"), F.sum("_rows").alias("s")).first()
     write_gold(staged.select(*GOLD_COLUMNS), gold_path)
+    remove_own_folder(spark, stage_path)
     counts = LayerCounts(read=int(totals.s or 0), written=int(totals.g))
     log.info("gold build: %d silver rows read, %d gold rows written to %s", counts.read, counts.written, gold_path)
     return counts
@@ -103,9 +104,10 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
     the rewritten states.
     """
     use_utc(spark)
-    touched = _stage(spark, touched_days(load), "gold-touched")
+    touched, touched_path = _stage(spark, touched_days(load), "gold-touched")
     n_touched = touched.count()
     if n_touched == 0:
+        remove_own_folder(spark, touched_path)
         return LayerCounts(written=0)
     keys = F.broadcast(touched) if n_touched <= BROADCAST_MAX_KEYS else touched
     # estado is both a gold key and the first partition level of silver and gold
@@ -122,7 +124,9 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
         old = in_states(old)
         kept = old.join(keys, _null_safe_keys(old, keys), "left_anti").withColumn("_rows", F.lit(0).cast("bigint"))
         recomputed = recomputed.unionByName(kept.select(*GOLD_COLUMNS, "_rows"))
-    staged = _stage(spark, recomputed, "gold-refresh")
+    staged, stage_path = _stage(spark, recomputed, "gold-refresh")
     totals = staged.agg(F.count(F.lit(1)).alias("g"), F.sum("_rows").alias("s")).first()
     overwrite_gold_partitions(staged.select(*GOLD_COLUMNS), gold_path)
+    remove_own_folder(spark, stage_path)
+    remove_own_folder(spark, touched_path)
     return LayerCounts(read=int(totals.s or 0), written=int(totals.g))

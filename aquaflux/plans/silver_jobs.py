@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aquaflux.operators.events import add_calendar, deduplicate, flatten_events, stamp_processing_date
 from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS
-from aquaflux.session import path_exists, use_utc, work_dir
+from aquaflux.session import path_exists, remove_own_folder, use_utc, work_dir
 from aquaflux.sources.bronze import read_bronze
 from aquaflux.sources.layers import LayerCounts, read_silver, write_silver
 
@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 BROADCAST_MAX_IDS = 2_000_000
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def drop_known_ids(spark: SparkSession, batch: DataFrame, silver: DataFrame, batch_ids: int) -> DataFrame:
@@ -77,7 +77,7 @@ def load_silver(
     use_utc(spark)
     raw = read_bronze(spark, bronze_path, recursive=True, modified_after=modified_after)
     events = deduplicate(flatten_events(raw), count_as="_lines")
-    staged = _stage(spark, events, "bronze-unique")
+    staged, unique_path = _stage(spark, events, "bronze-unique")
     totals = staged.agg(F.count(F.lit(1)).alias("u"), F.sum("_lines").alias("r")).first()
     counts = LayerCounts(read=int(totals.r or 0), unique=int(totals.u))
     batch = staged.select(*EVENT_COLUMNS)
@@ -86,10 +86,12 @@ def load_silver(
         if silver is not None:
             batch = drop_known_ids(spark, batch, silver, counts.unique)
     batch = add_calendar(stamp_processing_date(batch, as_of)).select(*SILVER_COLUMNS)
-    appended = _stage(spark, batch, "silver-batch")
+    appended, _ = _stage(spark, batch, "silver-batch")
     counts.written = appended.count()
     if counts.written:
         write_silver(appended, silver_path)
+    # the appended rows stay staged: they back the returned DataFrame
+    remove_own_folder(spark, unique_path)
     log.info(
         "silver load (%s): %d bronze lines, %d unique events, %d rows appended to %s",
         mode, counts.read, counts.unique, counts.written, silver_path,

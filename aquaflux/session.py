@@ -80,3 +80,16 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
             else:
                 return True
     return False
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created with ``work_dir`` and no longer needs.
+
+    Only paths under the checkpoint root's ``aquaflux`` folder are accepted,
+    so a path that came from an argument or the data is never removed.
+    """
+    own = f"{checkpoint_root(spark)}/aquaflux/"
+    if not path.startswith(own):
+        raise ValueError(f"not a working folder of this run: {path}")
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aquaflux.operators.events import add_calendar, deduplicate, flatten_events, stamp_processing_date
 from aquaflux.plans.silver_jobs import drop_known_ids
 from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS
-from aquaflux.session import use_utc, work_dir
+from aquaflux.session import remove_own_folder, use_utc, work_dir
 from aquaflux.sources.bronze import parse_messages
 from aquaflux.sources.layers import read_silver, write_silver
 
@@ -21,6 +21,7 @@ def _append_new_events(spark: SparkSession, silver_path: str):
         staged = spark.read.schema(events.schema).parquet(stage)
         n = staged.count()
         if n == 0:
+            remove_own_folder(spark, stage)
             return
         silver = read_silver(spark, silver_path, missing_ok=True)
         new = staged if silver is None else drop_known_ids(spark, staged, silver, n)
@@ -28,6 +29,8 @@ def _append_new_events(spark: SparkSession, silver_path: str):
         final = work_dir(spark, f"silver-stream-new-{batch_id}")
         rows.write.parquet(final)
         write_silver(spark.read.schema(rows.schema).parquet(final), silver_path)
+        remove_own_folder(spark, final)
+        remove_own_folder(spark, stage)
 
     return handle
 
