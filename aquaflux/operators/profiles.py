@@ -148,6 +148,29 @@ def with_nearest(
     return with_best.withColumn(centroid, pick).drop(*tmp)
 
 
+def feature_frame(df: DataFrame, features: tuple[str, ...] = MEASURES) -> DataFrame:
+    """The model's input: the feature columns of every row, nulls kept."""
+    return df.select(*features)
+
+
+def standardize(df: DataFrame, stats: "ProfileModel | ScalerStats") -> DataFrame:
+    """Add ``z_<feature>`` columns with the given training statistics."""
+    return df.select(*df.columns, *z_columns(stats))
+
+
+def predict(df: DataFrame, model: ProfileModel, column: str = "cluster_perfil_operacao") -> DataFrame:
+    """Pass every input column through and add the nearest centroid's id."""
+    return with_nearest(df, model, z_columns(model), "_dist", column).drop("_dist")
+
+
+def centroid_distances(df: DataFrame, model: ProfileModel, column: str = "distances") -> DataFrame:
+    """Add an array of (centroid_id, distance) for every centroid, nearest first
+    (ties by lower id); distances are not rounded."""
+    arr = distance_structs(model, z_columns(model))
+    ordered = F.transform(arr, lambda s: F.struct(s["centroid_id"].alias("centroid_id"), s["distance"].alias("distance")))
+    return df.withColumn(column, ordered)
+
+
 def risk_band(distance: Column, moderate: float = MODERATE_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> Column:
     """Leak-risk band of an unrounded distance, with strict thresholds."""
     return (

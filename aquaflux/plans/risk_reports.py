@@ -25,27 +25,22 @@ def scored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading: its five features standardized with the stored model's statistics."""
-    model = stored_model(spark, tables_dir)
-    return readings(spark, tables_dir).select("event_id", "hidrometro_id", "timestamp_evento", *P.z_columns(model))
+    rows = readings(spark, tables_dir).select("event_id", "hidrometro_id", "timestamp_evento", *MEASURES)
+    return P.standardize(rows, stored_model(spark, tables_dir)).drop(*MEASURES)
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 17 silver columns plus the nearest stored profile."""
-    return scored_readings(spark, tables_dir).select(*SILVER_COLUMNS, "cluster_perfil_operacao")
+    return P.predict(readings(spark, tables_dir), stored_model(spark, tables_dir)).select(
+        *SILVER_COLUMNS, "cluster_perfil_operacao"
+    )
 
 
 def centroid_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading: distances to all stored centroids, nearest first."""
-    model = stored_model(spark, tables_dir)
-    arr = P.distance_structs(model, P.z_columns(model))
-    return readings(spark, tables_dir).select(
-        "event_id",
-        "hidrometro_id",
-        "timestamp_evento",
-        F.transform(arr, lambda s: F.struct(s["centroid_id"].alias("centroid_id"), s["distance"].alias("distance"))).alias(
-            "distances"
-        ),
-    )
+    rows = readings(spark, tables_dir).select("event_id", "hidrometro_id", "timestamp_evento", *MEASURES)
+    scored = P.centroid_distances(rows, stored_model(spark, tables_dir))
+    return scored.select("event_id", "hidrometro_id", "timestamp_evento", "distances")
 
 
 def anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaflux.operators import rollups
+from aquaflux.operators.profiles import feature_frame
 from aquaflux.operators.rollups import event_date
 from aquaflux.plans import sql_text as q
 from aquaflux.plans.tables import readings
@@ -226,7 +227,7 @@ GROUP BY ALL
 
 def model_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five measures of every reading, nulls kept: the model's input."""
-    return readings(spark, tables_dir).select(*MEASURES)
+    return feature_frame(readings(spark, tables_dir))
 
 
 MODEL_FEATURE_FRAME_SQL = f"SELECT {', '.join(MEASURES)} FROM meter_readings"

@@ -32,7 +32,11 @@ def _blank_bad_lines(df: DataFrame, corrupt: Column) -> DataFrame:
 
 
 def read_bronze(
-    spark: SparkSession, path: str, recursive: bool = True, modified_after: dt.datetime | None = None
+    spark: SparkSession,
+    path: str,
+    recursive: bool = True,
+    modified_after: dt.datetime | None = None,
+    schema: T.StructType | None = RAW_EVENT_SCHEMA,
 ) -> DataFrame:
     """Read bronze lines as raw all-text events.
 
@@ -42,8 +46,15 @@ def read_bronze(
     directly under ``path``. ``modified_after`` skips files last modified
     before that instant, so a daily load can read only what landed since
     the previous one. One row per line; columns are the raw event fields,
-    ``leitura`` a struct of the five measure texts.
+    ``leitura`` a struct of the five measure texts. ``schema=None`` reads
+    with the schema Spark infers from the lines instead (an extra pass over
+    the data, and types that follow whatever the lines hold).
     """
+    if schema is None:
+        inferred = spark.read.option("recursiveFileLookup", str(recursive).lower())
+        return inferred.json(path if recursive else path.rstrip("/") + "/*.json")
+    if schema != RAW_EVENT_SCHEMA:
+        raise ValueError("read_bronze declares the all-text event schema; pass None to infer instead")
     reader = (
         spark.read.schema(_READ_SCHEMA)
         .option("mode", "PERMISSIVE")

@@ -171,3 +171,10 @@ def test_register_table_replaces_and_sees_new_partitions(spark, scratch):
     assert dict(spark.table("t_silver").dtypes)["mes"] == "string"
     assert os.path.isdir(first.replace("file:", ""))
     assert set(spark.table("t_silver").columns) == set(SILVER_COLUMNS)
+
+
+def test_bronze_inferred_schema_read(spark, scratch):
+    root = land(scratch("bronze"), {"a.json": [EDGE_LINES[0], EDGE_LINES[2]], "sub/b.txt": [EDGE_LINES[4]]})
+    inferred = read_bronze(spark, root, schema=None)
+    assert inferred.count() == 3
+    assert dict(inferred.dtypes)["event_id"] == "string"
