@@ -281,8 +281,13 @@ def _refine(pts: np.ndarray, weights: np.ndarray, cents: np.ndarray, rounds: int
     cluster's share of the weight.
     """
     k = len(cents)
+    norms = (pts * pts).sum(axis=1)[:, None]
+
+    def sq_dist(c: np.ndarray) -> np.ndarray:
+        return np.maximum(norms - 2.0 * pts @ c.T + (c * c).sum(axis=1)[None, :], 0.0)
+
     for _ in range(rounds):
-        label = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        label = sq_dist(cents).argmin(axis=1)
         total = np.bincount(label, weights, minlength=k)
         sums = np.stack([np.bincount(label, weights * pts[:, j], minlength=k) for j in range(pts.shape[1])], axis=1)
         new = np.where(total[:, None] > 0, sums / np.maximum(total, 1e-300)[:, None], cents)
@@ -290,7 +295,7 @@ def _refine(pts: np.ndarray, weights: np.ndarray, cents: np.ndarray, rounds: int
         cents = new
         if shift < 1e-6:
             break
-    dist = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+    dist = sq_dist(cents)
     label, d2 = dist.argmin(axis=1), dist.min(axis=1)
     share = min(float(weights[label == c].sum()) for c in range(k)) / float(weights.sum())
     return cents, float((d2 * weights).sum()), share
