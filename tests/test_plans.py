@@ -57,3 +57,20 @@ def test_silver_load_never_shuffles_silver(spark, scratch):
     assert "LeftSemi, BuildRight" in text and "LeftAnti" in text
     scan = [line for line in text.splitlines() if "meter_readings.parquet" in line and "ReadSchema: struct<event_id:string>" in line]
     assert scan
+
+
+def test_no_report_evaluates_python(spark):
+    import inspect
+
+    from aquaflux.plans import bronze_reports, gold_reports
+
+    for mod in (bronze_reports, silver_reports, risk_reports, gold_reports):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != mod.__name__ or name.startswith("_") or params[:2] != ["spark", "tables_dir"]:
+                continue
+            if name == "kmeans_train":
+                continue  # returns the trained model's rows, built after training
+            text = plan(fn(spark, tables("sf0.001")))
+            for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
+                assert marker not in text, (name, marker)
