@@ -23,13 +23,17 @@ def _replace_output(path: str):
     return handle
 
 
-def _start(result: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    result: DataFrame, out_path: str, checkpoint: str, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(_replace_output(out_path))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
@@ -42,19 +46,30 @@ def daily_summary_stream(silver: DataFrame) -> DataFrame:
 
 
 def start_daily_summary_stream(
-    spark: SparkSession, silver: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    silver: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the daily gold rollup of a stream of silver rows current in ``out_path``."""
+    """Keep the daily gold rollup of a stream of silver rows current in ``out_path``.
+
+    By default it drains what is available and stops; ``processing_time``
+    (for example ``"5 minutes"``) runs it continuously.
+    """
     use_utc(spark)
-    return _start(daily_summary_stream(silver), out_path, checkpoint, available_now)
+    return _start(daily_summary_stream(silver), out_path, checkpoint, available_now, processing_time)
 
 
 def start_alert_summary_stream(
-    spark: SparkSession, silver: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    silver: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the maintenance-alert summary of a stream of silver rows current in ``out_path``."""
     use_utc(spark)
-    return _start(maintenance_alerts(silver), out_path, checkpoint, available_now)
-
-
-__all__ = ["daily_summary_stream", "start_alert_summary_stream", "start_daily_summary_stream"]
+    return _start(maintenance_alerts(silver), out_path, checkpoint, available_now, processing_time)

@@ -16,12 +16,14 @@ def start_risk_scoring_stream(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Score every arriving reading with ``model`` and append its leak-risk row.
 
     Scoring is a stateless projection with the centroids as literals; the
     Parquet file sink commits each micro-batch once, so restarts from the
-    checkpoint neither lose nor repeat rows.
+    checkpoint neither lose nor repeat rows. ``processing_time`` runs it
+    continuously instead of draining what is available and stopping.
     """
     use_utc(spark)
     writer = (
@@ -30,6 +32,8 @@ def start_risk_scoring_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(out_path)

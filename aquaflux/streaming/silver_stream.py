@@ -42,6 +42,7 @@ def start_silver_stream(
     checkpoint: str,
     value: str = "value",
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start loading a stream of message bodies into silver.
 
@@ -50,13 +51,16 @@ def start_silver_stream(
     estado, ano, mes, stamped with the batch's UTC date. A batch replayed
     after a failure finds its ids already in silver, so every id is
     appended at most once across batches and restarts; late events are
-    loaded like any other.
+    loaded like any other. ``processing_time`` (for example ``"5 minutes"``)
+    runs it continuously instead of draining what is available and stopping.
     """
     use_utc(spark)
     events = flatten_events(parse_messages(messages, value=value))
     writer = events.writeStream.foreachBatch(_append_new_events(spark, silver_path)).option(
         "checkpointLocation", checkpoint
     )
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -106,3 +106,27 @@ def test_modified_after_reads_only_newer_files(spark, scratch):
     with open(bronze + "/new.json", "w", encoding="utf-8") as fh:
         fh.write(body(2) + "\n")
     assert [r.event_id for r in read_bronze(spark, bronze, modified_after=cut).collect()] == ["ev-2"]
+
+
+def test_continuous_trigger_scores_every_row(spark, scratch):
+    from aquaflux.operators.profiles import ProfileModel
+    from aquaflux.streaming.scoring import start_risk_scoring_stream
+
+    rows = [
+        ("e1", "M", "U", "C", "SP", dt.datetime(2025, 3, 1, 1), 1.0, 2.0, 7.0, 1.0, 1.0, "NORMAL", "O", dt.date(2025, 3, 1), 2025, "03", "01"),
+        ("e2", "M", "U", "C", "SP", None, None, None, None, None, None, None, "O", dt.date(2025, 3, 2), None, None, None),
+    ]
+    src, out, ck = scratch("src"), scratch("out"), scratch("ck")
+    spark.createDataFrame(rows, SILVER_SCHEMA).write.parquet(src)
+    model = ProfileModel(("vazao_lps", "pressao_psi", "ph_agua", "turbidez_unt", "cloro_residual_mg_l"),
+                         {m: 0.0 for m in ("vazao_lps", "pressao_psi", "ph_agua", "turbidez_unt", "cloro_residual_mg_l")},
+                         {m: 1.0 for m in ("vazao_lps", "pressao_psi", "ph_agua", "turbidez_unt", "cloro_residual_mg_l")},
+                         {1: (0.0,) * 5, 2: (1.0,) * 5})
+    stream = spark.readStream.schema(SILVER_SCHEMA).parquet(src)
+    query = start_risk_scoring_stream(spark, stream, model, out, ck, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.cluster_perfil_operacao for r in spark.read.parquet(out).collect()}
+    assert spark.read.parquet(out).count() == 2 and got <= {1, 2}
