@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaflux.operators.events import add_calendar, deduplicate, flatten_events, stamp_processing_date
-from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS
-from aquaflux.session import path_exists, remove_own_folder, use_utc, work_dir
+from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from aquaflux.session import has_data_files, path_exists, remove_own_folder, use_utc, work_dir
 from aquaflux.sources.bronze import read_bronze
 from aquaflux.sources.layers import LayerCounts, read_silver, write_silver
 
@@ -75,6 +75,9 @@ def load_silver(
     if mode not in ("new_only", "append"):
         raise ValueError(f"unknown load mode: {mode}")
     use_utc(spark)
+    if not has_data_files(spark, bronze_path):
+        log.warning("bronze at %s is missing or empty; nothing to load", bronze_path)
+        return spark.createDataFrame([], SILVER_SCHEMA), LayerCounts()
     raw = read_bronze(spark, bronze_path, recursive=True, modified_after=modified_after)
     events = deduplicate(flatten_events(raw), count_as="_lines")
     staged, unique_path = _stage(spark, events, "bronze-unique")

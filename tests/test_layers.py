@@ -178,3 +178,13 @@ def test_bronze_inferred_schema_read(spark, scratch):
     inferred = read_bronze(spark, root, schema=None)
     assert inferred.count() == 3
     assert dict(inferred.dtypes)["event_id"] == "string"
+
+
+def test_load_from_missing_or_empty_bronze_appends_nothing(spark, scratch):
+    silver = scratch("silver")
+    appended, counts = load_silver(spark, scratch("no-bronze"), silver)
+    assert appended.count() == 0 and (counts.read, counts.unique, counts.written) == (0, 0, 0)
+    empty = scratch("empty-bronze").replace("file:", "")
+    os.makedirs(empty + "/2025/03/01")
+    assert load_silver(spark, empty, silver)[1].written == 0
+    assert build_gold(spark, silver, scratch("gold")).skipped
