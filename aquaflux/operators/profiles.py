@@ -223,6 +223,7 @@ class ScalerStats:
     counts: dict[str, int]
     means: dict[str, float | None]
     stddevs: dict[str, float | None]
+    rows: int = 0
 
 
 def scaler_aggregates(features: tuple[str, ...] = MEASURES) -> list[Column]:
@@ -254,12 +255,13 @@ def scaler_frame(df: DataFrame, features: tuple[str, ...] = MEASURES) -> DataFra
 
 def fit_scaler(df: DataFrame, features: tuple[str, ...] = MEASURES) -> ScalerStats:
     """Fit the standardization statistics (one aggregation, one row to the driver)."""
-    row = df.agg(*scaler_aggregates(features)).first()
+    row = df.agg(*scaler_aggregates(features), F.count(F.lit(1)).alias("_rows")).first()
     return ScalerStats(
         features,
         {f: int(row[f"n_{f}"]) for f in features},
         {f: row[f"mean_{f}"] for f in features},
         {f: row[f"std_{f}"] for f in features},
+        int(row["_rows"]),
     )
 
 
@@ -377,6 +379,29 @@ def _mllib_centers(zdf: DataFrame, znames: list[str], k: int, seed: int, max_ite
     return centers if len(set(centers)) == k else []
 
 
+def _seed_pool(df: DataFrame, features: tuple[str, ...], size: int, rows: int) -> list:
+    """The ``size`` rows with the smallest hash of their raw feature values.
+
+    Independent of partitioning and order. Rows are first cut to the lowest
+    slice of the 64-bit hash range expected to hold about four times
+    ``size`` rows, so the final top-N merges a few thousand rows per task
+    at any input size rather than ``size`` rows from every task. The slice
+    widens until it holds ``size`` rows (or all of them), so the result is
+    exactly the top ``size`` by hash.
+    """
+    raw = [F.col(f) for f in features]
+    h = F.xxhash64(*raw)
+    frac = 4.0 * size / max(rows, 1)
+    while True:
+        if frac >= 1.0:
+            return df.select(*raw).orderBy(h, *raw).limit(size).collect()
+        bound = int(-(2**63) + frac * 2.0**64)
+        picked = df.select(*raw).where(h < F.lit(bound)).orderBy(h, *raw).limit(size).collect()
+        if len(picked) >= size:
+            return picked
+        frac *= 4.0
+
+
 def train_kmeans(
     df: DataFrame,
     k: int = 3,
@@ -420,10 +445,7 @@ def train_kmeans(
     zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
-        # seed pool: the rows with the smallest hash of their raw values, a
-        # per-task top-N without shuffling rows, independent of partitioning
-        raw = [F.col(f) for f in features]
-        pool_rows = df.select(*raw).orderBy(F.xxhash64(*raw), *raw).limit(max(seed_pool, k)).collect()
+        pool_rows = _seed_pool(df, features, max(seed_pool, k), stats.rows)
         seeds = _pick_seeds([_standardize_row(r, stats, features) for r in pool_rows], k)
         if len(seeds) < k:
             # many repeated vectors in the seed pool: look for k distinct ones
