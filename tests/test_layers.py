@@ -140,6 +140,7 @@ def test_gold_overwrite_missing_guard_and_refresh(spark, scratch):
     with pytest.raises(Exception):
         bad = scratch("bad-silver")
         os.makedirs(bad + "/estado=SP")
+        # a made-up, deliberately unreadable data file
         with open(bad + "/estado=SP/part-0.parquet", "w") as fh:
             fh.write("not parquet")
         build_gold(spark, bad, gold)

@@ -33,5 +33,6 @@ def test_data_file_detection(spark, tmp_path):
     (empty / "_SUCCESS").write_text("")
     assert not has_data_files(spark, str(empty))
     assert not has_data_files(spark, str(tmp_path / "missing"))
+    # a made-up file: only its presence matters here
     (empty / "estado=SP" / "part-0.parquet").write_text("x")
     assert has_data_files(spark, str(empty))
