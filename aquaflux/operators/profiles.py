@@ -141,10 +141,12 @@ def with_nearest(
     with_d = df.withColumns({t: _distance(zs, model.centroids[cid]) for t, cid in zip(tmp, ids)})
     best = F.least(*[F.col(t) for t in tmp]) if len(tmp) > 1 else F.col(tmp[0])
     with_best = with_d.withColumn(distance, best)
-    pick = None
-    for t, cid in zip(tmp, ids):
-        hit = F.col(t) == F.col(distance)
-        pick = F.when(hit, F.lit(cid).cast("bigint")) if pick is None else pick.when(hit, F.lit(cid).cast("bigint"))
+    # the first id whose distance is the least; the last id closes the chain,
+    # so the column is never null and no null check on it is pushed below
+    # a join or aggregate (which would compute the distances again)
+    pick = F.lit(ids[-1]).cast("bigint")
+    for t, cid in reversed(list(zip(tmp[:-1], ids[:-1]))):
+        pick = F.when(F.col(t) == F.col(distance), F.lit(cid).cast("bigint")).otherwise(pick)
     return with_best.withColumn(centroid, pick).drop(*tmp)
 
 

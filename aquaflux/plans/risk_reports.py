@@ -14,7 +14,7 @@ from aquaflux.functions.metrics import alert_flag, rounded_mean, rounded_pct
 from aquaflux.operators import profiles as P
 from aquaflux.operators.rollups import event_date
 from aquaflux.plans import sql_text as q
-from aquaflux.plans.tables import model_frame, readings, stored_model
+from aquaflux.plans.tables import readings, stored_model
 from aquaflux.schemas import BAND_CRITICAL, BAND_MODERATE, BAND_NORMAL, MEASURES, SILVER_COLUMNS
 
 
@@ -79,8 +79,9 @@ def risk_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored profile, including empty ones: readings, alert readings, mean raw measures."""
+    model = stored_model(spark, tables_dir)
     per = (
-        scored_readings(spark, tables_dir)
+        P.score(readings(spark, tables_dir), model)
         .groupBy("cluster_perfil_operacao")
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -88,8 +89,10 @@ def cluster_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             *[rounded_mean(m).alias(f"avg_{m}") for m in MEASURES],
         )
     )
-    ids = model_frame(spark, tables_dir).select(F.col("centroid_id").cast("bigint").alias("cluster_perfil_operacao")).distinct()
-    return ids.join(per, "cluster_perfil_operacao", "left").select(
+    # every profile of the model, even one no reading is nearest to; the
+    # aggregate has at most one row per profile, so it is broadcast
+    ids = spark.createDataFrame([(cid,) for cid in sorted(model.centroids)], "cluster_perfil_operacao bigint")
+    return ids.join(F.broadcast(per), "cluster_perfil_operacao", "left").select(
         "cluster_perfil_operacao",
         F.coalesce("readings", F.lit(0)).alias("readings"),
         F.coalesce("alert_readings", F.lit(0)).alias("alert_readings"),

@@ -74,3 +74,9 @@ def test_no_report_evaluates_python(spark):
             text = plan(fn(spark, tables("sf0.001")))
             for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
                 assert marker not in text, (name, marker)
+
+
+def test_no_scoring_filter_is_pushed_into_the_scan(spark):
+    # the nearest-centroid id is never null, so joins on it add no filter that recomputes distances
+    text = plan(risk_reports.cluster_profile_summary(spark, tables("sf0.001")))
+    assert "DataFilters: []" in text and "Filter CASE" not in text
