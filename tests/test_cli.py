@@ -28,3 +28,19 @@ def test_jobs_in_sequence(spark, scratch):
     assert (full["appended"], full["gold_rows"], full["kpi_rows"]) == (0, 4, 4)
     assert spark.table("telemetry_silver").count() == 6
     assert spark.sql("SELECT count(*) FROM vw_predicao_risco_vazamento").first()[0] == 6
+
+
+def test_modified_after_and_mllib_options(spark, scratch):
+    import datetime as dt
+    import time
+
+    bronze = land(scratch("bronze"), {"old.json": EDGE_LINES[:4]})
+    time.sleep(1.2)
+    cut = dt.datetime.now(dt.timezone.utc).isoformat()
+    time.sleep(1.2)
+    land(bronze, {"new.json": EDGE_LINES[4:]})
+    silver, models = scratch("silver"), scratch("models")
+    out = run(_parser().parse_args(["load-silver", "--bronze", bronze, "--silver", silver, "--modified-after", cut]), spark)
+    assert (out["bronze_lines"], out["appended"]) == (4, 3)
+    trained = run(_parser().parse_args(["train-model", "--silver", silver, "--models", models, "--method", "mllib"]), spark)
+    assert sum(trained["cluster_sizes"].values()) == 3
