@@ -69,3 +69,20 @@ def test_any_event_round_trips_through_json(spark, rows):
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
     back = flatten_events(parse_messages(encode_events(df, keep=())))
     assert rows_of(back.collect()) == rows_of(df.collect())
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-100000, max_value=100000)), min_size=1, max_size=30))
+def test_rounded_mean_matches_exact_decimal_arithmetic(spark, cents):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from aquaflux.functions.metrics import rounded_mean, rounded_pct
+
+    values = [None if c is None else c / 100 for c in cents]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    kept = [Decimal(c) / 100 for c in cents if c is not None]
+    want = None if not kept else float((sum(kept) / len(kept)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert df.agg(rounded_mean("v")).first()[0] == want
+    part, whole = sum(1 for c in cents if c is not None and c < 0), len(cents)
+    pct = spark.createDataFrame([(part, whole)], "a long, b long").select(rounded_pct("a", "b")).first()[0]
+    assert pct == float((Decimal(part) * 100 / whole).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
