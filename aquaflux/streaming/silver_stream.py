@@ -25,11 +25,9 @@ def _append_new_events(spark: SparkSession, silver_path: str):
             return
         silver = read_silver(spark, silver_path, missing_ok=True)
         new = staged if silver is None else drop_known_ids(spark, staged, silver, n)
-        rows = add_calendar(stamp_processing_date(new)).select(*SILVER_COLUMNS)
-        final = work_dir(spark, f"silver-stream-new-{batch_id}")
-        rows.write.parquet(final)
-        write_silver(spark.read.schema(rows.schema).parquet(final), silver_path)
-        remove_own_folder(spark, final)
+        # silver's files are listed when this write is planned, so the rows
+        # appended are exactly those missing from silver before the batch
+        write_silver(add_calendar(stamp_processing_date(new)).select(*SILVER_COLUMNS), silver_path)
         remove_own_folder(spark, stage)
 
     return handle
