@@ -62,7 +62,8 @@ def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.001,
     """A column function from text to (lang, score, accepted).
 
     The whole text is encoded in segments of ``segment`` bytes, so that the
-    dictionaries and not the text's own repetitions decide. ``score`` is the
+    dictionaries and not the text's own repetitions decide; a short text with a
+    narrow margin is encoded again from each of its bytes on. ``score`` is the
     share of bytes saved over the second-best language, from 0 (a tie) to 1;
     ``accepted`` is false where it is below ``min_margin``. Null text, text
     without letters, and any text when there are no dictionaries give
@@ -71,27 +72,38 @@ def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.001,
     """
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoders = {}
-        for lang, content in sorted(dictionaries.items()):
-            shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            shared.precompute_compress(level=level)
-            encoders[lang] = zstandard.ZstdCompressor(level=level, dict_data=shared, write_content_size=False,
-                                                      write_dict_id=False)
+        encoders, short = _encoders(dictionaries, level), _encoders(dictionaries, 3)
         for texts in batches:
-            yield pd.DataFrame([_decide(t, encoders, min_margin, segment) for t in texts],
+            yield pd.DataFrame([_decide(t, encoders, short, min_margin, segment) for t in texts],
                                columns=["lang", "score", "accepted"])
 
     return F.pandas_udf(predict, RESULT)
 
 
-def _decide(text: str | None, encoders: dict, min_margin: float, segment: int) -> tuple[str, float, bool]:
+def _encoders(dictionaries: dict[str, bytes], level: int) -> dict[str, zstandard.ZstdCompressor]:
+    out = {}
+    for lang, content in sorted(dictionaries.items()):
+        shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        shared.precompute_compress(level=level)
+        out[lang] = zstandard.ZstdCompressor(level=level, dict_data=shared, write_content_size=False, write_dict_id=False)
+    return out
+
+
+def _rank(parts: list[bytes], encoders: dict) -> tuple[str, float]:
+    """The language that needs the fewest bytes for all parts, and the share it saves over the next."""
+    sizes = sorted((sum(len(e.compress(p)) for p in parts), lang) for lang, e in encoders.items())
+    return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+
+
+def _decide(text: str | None, encoders: dict, short: dict, min_margin: float, segment: int) -> tuple[str, float, bool]:
     if text is None or not encoders or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, False
     data = _letters(text)
-    parts = [data[i:i + segment] for i in range(0, len(data), segment)]
-    sizes = sorted((sum(len(e.compress(p)) for p in parts), lang) for lang, e in encoders.items())
-    score = 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-    return sizes[0][1], score, score >= min_margin
+    lang, score = _rank([data[i:i + segment] for i in range(0, len(data), segment)], encoders)
+    if score < min_margin and len(data) <= segment:
+        # a few words often need the same number of whole bytes; together, all their endings tell more
+        lang, score = _rank([data[i:] for i in range(len(data))], short)
+    return lang, score, score >= min_margin
 
 
 def predict_languages(documents: DataFrame, labelled: DataFrame, **options) -> DataFrame:
