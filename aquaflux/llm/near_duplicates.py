@@ -28,11 +28,12 @@ from aquaflux.llm.shingles import in_groups, mix, shingle_sets
 from aquaflux.llm.staging import Staging
 
 VALUES, CHUNK = 50, 5
-#: Signatures of pairs at the least similarity differ in more values than this once in 100,000 pairs.
-MAX_DIFFERENT = 27
 #: Lists of documents up to this length are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
 _FACTORS = np.random.default_rng(50).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BITS = 1024
+_BIT_FACTORS = np.random.default_rng(51).integers(1, 2**63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WORDS = [f"w{i}" for i in range(BITS // 64)]
 _SIGNED = "doc_id bigint, n_shingles bigint, node bigint, signature array<smallint>"
 
 
@@ -78,38 +79,87 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def _confirm(pairs: DataFrame, signed: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of nodes whose full sets are similar enough.
+def _texts(nodes: DataFrame, signed: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and the text of one document that has this set."""
+    few = nodes.count() <= BROADCAST_MAX_ROWS
+    local = F.broadcast if few else (lambda df: df)
+    chosen = signed.join(local(nodes), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    return (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+            .where("text IS NOT NULL").join(local(chosen), "doc_id").select("node", "text"))
 
-    One document stands for each node; its text is shuffled once for each
-    pair. ``pairs`` is a staged table.
-    """
-    small = pairs.count() <= BROADCAST_MAX_ROWS
-    local = F.broadcast if small else (lambda df: df)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = signed.join(local(wanted), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+def _confirm(pairs: DataFrame, signed: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose full sets are similar enough. ``pairs`` is a staged table."""
 
     def side(name: str) -> DataFrame:
-        own = chosen.join(local(pairs.select(F.col(name).alias("node")).distinct()), "node", "left_semi")
-        return texts.join(local(own), "doc_id").select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+        own = pairs.select(F.col(name).alias("node")).distinct()
+        return _texts(own, signed, documents).select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            a, b, x, y = (batch.column(i).to_pylist() for i in range(4))
+            # where a doc_id is repeated, another text than the node's may have come along
+            texts = dict(zip(zip(a + b, map(hash, x + y)), x + y))
+            sets = {}
+            for (key, text) in texts.items():
+                own = shingle_sets([text])[0]
+                sets[key] = own if len(own) and _nodes([own])[0] == key[0] else own[:0]
             keep = []
-            for a, b, x, y in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                one, other = shingle_sets([x])[0], shingle_sets([y])[0]
+            for one, other in ((sets[i, hash(t)], sets[j, hash(u)]) for i, j, t, u in zip(a, b, x, y)):
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                enough = common and 100 * common >= percent * (len(one) + len(other) - common)
-                # where a doc_id is repeated, another text than the node's may have come along
-                keep.append(bool(enough and _nodes([one])[0] == a and _nodes([other])[0] == b))
+                keep.append(bool(common and 100 * common >= percent * (len(one) + len(other) - common)))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(similar, "a bigint, b bigint").distinct()
 
 
+def _apart(meetings: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``root`` of keys at which different components meet."""
+    placed = meetings.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    keys = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    return placed.join(keys.select("key"), "key", "left_semi")
+
+
+def _bits(nodes: DataFrame, signed: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node``, its set's size ``n`` and one bit of each of 1,024 MinHash values."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, done = batch.column(1).to_pylist(), 0
+            for group in in_groups(texts):
+                ids = batch.column(0).slice(done, len(group)).to_numpy(zero_copy_only=False)
+                done += len(group)
+                full = [(i, s) for i, s in zip(ids, shingle_sets(group)) if len(s)]
+                if not full:
+                    continue
+                nodes, sets = np.array([i for i, _ in full]), [s for _, s in full]
+                sizes = np.array([len(s) for s in sets])
+                flat, starts = np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                bits = np.stack([mix(np.minimum.reduceat(flat * f, starts)) & np.uint64(1) for f in _BIT_FACTORS], axis=1)
+                words = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+                columns = [pa.array(nodes), pa.array(sizes, pa.int64()), *(pa.array(np.ascontiguousarray(w)) for w in words.T)]
+                # where a doc_id is repeated, another text than the node's may have come along
+                own = pa.array(_nodes(sets) == nodes)
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *_WORDS]).filter(own)
+
+    schema = "node bigint, n bigint, " + ", ".join(f"{w} bigint" for w in _WORDS)
+    return _texts(nodes, signed, documents).mapInArrow(sign, schema).dropDuplicates(["node"])
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and long signatures of two sets allow the similarity.
+
+    A bit differs with half the probability that a value does; the limit is 4
+    standard deviations above the mean at the least similarity.
+    """
+    p = (100 - percent) / 200
+    most = BITS * p + 4 * (BITS * p * (1 - p)) ** 0.5
+    different = " + ".join(f"bit_count({a}.{w} ^ {b}.{w})" for w in _WORDS)
+    return F.expr(f"{a}.n * 100 >= {b}.n * {percent} AND {b}.n * 100 >= {a}.n * {percent} AND {different} <= {int(most)}")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -125,36 +175,31 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     signed = staging.write(
         documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
         .mapInArrow(_sign, _SIGNED), "signatures")
-    nodes = (signed.where("node IS NOT NULL").groupBy("node")
-             .agg(F.first("signature").alias("signature"), F.first("n_shingles").alias("n")))
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
     keyed = nodes.select("node", F.explode(_keys()).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # the keys that at least two different sets have
-    meetings = staging.write(keyed.join(shared.select("key", "head"), "key"), "meetings")
-    # each set is first compared with that head with which it shares the most keys
-    votes = meetings.where("node <> head").groupBy("node", "head").count()
+    meetings = staging.write(keyed.join(shared, "key"), "meetings")
+    # Copies with edits of their own resemble the text they come from more than each other. That text meets the
+    # most sets, so each set is first compared with the most met of those that it shares keys with.
+    met = meetings.groupBy("node").agg(F.sum("members").alias("met"))
+    heads = meetings.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("head"))
+    votes = meetings.join(heads, "key").where("node <> head").groupBy("node", "head").count()
     best = votes.groupBy("node").agg(F.max(F.struct("count", "head"))["head"].alias("head"))
     first = staging.write(best.select(F.col("node").alias("a"), F.col("head").alias("b")), "pairs")
     linked = staging.write(_confirm(first, signed, documents, percent), "linked")
     roots = connected_components(linked, staging)
-    # then sets that share a key but are still apart are compared with each other
-    placed = meetings.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    apart = (placed.join(open_keys.select("key"), "key", "left_semi")
-             .join(nodes, "node").select("key", "node", "root", "n", "signature"))
-    a, b = apart.alias("a"), apart.alias("b")
-    different = F.aggregate(F.zip_with("a.signature", "b.signature", lambda x, y: (x != y).cast("int")), F.lit(0),
-                            lambda total, x: total + x)
+    # then sets that share a key and are still apart are compared with each other, first by long signatures
+    apart = staging.write(_apart(meetings, roots), "apart")
+    bits = staging.write(_bits(apart.select("node").distinct(), signed, documents), "bits")
+    full = apart.join(bits, "node")
+    a, b = full.alias("a"), full.alias("b")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.root") != F.col("b.root"))
-                  & (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
-                  & (different <= MAX_DIFFERENT))
-    second = staging.write(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-                           .join(first, ["a", "b"], "left_anti"), "pairs")
-    staging.clear(meetings, first)
+                  & (F.col("a.root") != F.col("b.root")) & _may_be_similar("a", "b", percent))
+    second = staging.write(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs")
     joined = staging.write(linked.union(_confirm(second, signed, documents, percent)), "linked")
     roots = connected_components(joined, staging)
-    staging.clear(second, linked, joined)
+    staging.clear(meetings, apart, bits, first, second, linked, joined)
     slim = signed.select("doc_id", "n_shingles", "node")
     known = slim.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -16,20 +16,21 @@ class Staging:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._paths: dict[int, str] = {}
+        self._paths: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write a table to the shared folder and return it read back from there."""
         path = work_dir(self.spark, name)
         df.write.parquet(path)
         staged = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(staged)] = path
-        staged._staged_by = self  # keeps the id unique while the table is in use
+        self._paths.add(path)
+        staged._staged_path = path
         return staged
 
     def clear(self, *tables: DataFrame) -> None:
         """Remove staged tables whose readers have all finished."""
         for df in tables:
-            path = self._paths.pop(id(df), None)
-            if path:
+            path = getattr(df, "_staged_path", None)
+            if path in self._paths:
+                self._paths.remove(path)
                 remove_own_folder(self.spark, path)
