@@ -4,7 +4,7 @@
                   [--modified-after ISO-INSTANT]
     build-gold    --silver PATH --gold PATH
     refresh-gold  --silver PATH --gold PATH --load-date YYYY-MM-DD
-    train-model   --silver PATH --models PATH [--k 3] [--method lloyd|mllib]
+    train-model   --silver PATH --models PATH [--k 3]
     refresh       --bronze PATH --silver PATH --gold PATH --models PATH [--as-of YYYY-MM-DD]
 
 Each prints one JSON line with what it did.
@@ -54,7 +54,6 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--silver", required=True)
     p.add_argument("--models", required=True)
     p.add_argument("--k", type=int, default=3)
-    p.add_argument("--method", choices=("lloyd", "mllib"), default="lloyd")
 
     p = sub.add_parser("refresh", help="daily full refresh: load, gold, model, tables and views")
     for name in ("--bronze", "--silver", "--gold", "--models"):
@@ -87,7 +86,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         return {"job": args.job, "silver_rows": c.read, "gold_rows": c.written}
     if args.job == "train-model":
         silver = read_silver(spark, args.silver).select(*MEASURES)
-        model = train_kmeans(silver, k=args.k, method=args.method, trained_at=dt.datetime.now(dt.timezone.utc))
+        model = train_kmeans(silver, k=args.k, trained_at=dt.datetime.now(dt.timezone.utc))
         path = save_model(spark, model, args.models)
         return {"job": args.job, "model": path, "cluster_sizes": {str(k): v for k, v in model.sizes.items()}}
     paths = LakehousePaths(args.bronze, args.silver, args.gold, args.models)

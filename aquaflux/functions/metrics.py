@@ -36,13 +36,16 @@ def count_alerts(status: str | Column = "status_sistema", normal: str = NORMAL_S
 
 
 def rounded_mean(value: str | Column, scale: int = 2) -> Column:
-    """Mean of the non-null, finite values rounded half away from zero.
+    """Mean of the non-null values rounded half away from zero; null when there are none.
 
-    Null when the group has no such value. The sum is exact, so the result
-    does not depend on the order in which partial sums are merged.
+    The sum is exact, so the result does not depend on the order in which
+    partial sums are merged. A group with a value that the exact sum cannot
+    hold (1e12 and above, NaN, infinities) gets its floating-point mean.
     """
-    d = _col(value).try_cast(SUM_DECIMAL)
-    return F.round(F.try_divide(F.sum(d), F.count(d)), scale).cast("double")
+    v = _col(value)
+    d = v.try_cast(SUM_DECIMAL)
+    exact = F.round(F.try_divide(F.sum(d), F.count(d)), scale).cast("double")
+    return F.when(F.count(d) == F.count(v), exact).otherwise(F.round(F.avg(v), scale))
 
 
 def rounded_pct(part: str, whole: str) -> Column:

@@ -40,5 +40,13 @@ def parse_measure(text: str | Column) -> Column:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is exactly one JSON object (strict parse)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is exactly one JSON object; never null.
+
+    The JSON functions stop reading at the end of the first value. Read as the
+    only item of a list and as the only field of an object, text after that
+    value shows: it adds an item or breaks one of the two.
+    """
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"o":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(alone, F.lit(False)) & closed & F.json_object_keys(t).isNotNull()

@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,88 +265,6 @@ def fit_scaler(df: DataFrame, features: tuple[str, ...] = MEASURES) -> ScalerSta
     )
 
 
-def _standardize_row(row, stats: ScalerStats, features: tuple[str, ...]) -> tuple[float, ...]:
-    """The z-vector of one collected row, by the same rule as ``z_score``."""
-    out = []
-    for f in features:
-        v, mean, std = row[f], stats.means.get(f), stats.stddevs.get(f)
-        usable = std is not None and mean is not None and math.isfinite(std) and std != 0
-        ok = v is not None and math.isfinite(v)
-        out.append((v - mean) / std if usable and ok else 0.0)
-    return tuple(out)
-
-
-def _refine(pts: np.ndarray, weights: np.ndarray, cents: np.ndarray, rounds: int) -> tuple[np.ndarray, float, float]:
-    """Weighted Lloyd steps over the candidate points.
-
-    Returns the centroids, their weighted squared error and the smallest
-    cluster's share of the weight.
-    """
-    k = len(cents)
-    norms = (pts * pts).sum(axis=1)[:, None]
-
-    def sq_dist(c: np.ndarray) -> np.ndarray:
-        return np.maximum(norms - 2.0 * pts @ c.T + (c * c).sum(axis=1)[None, :], 0.0)
-
-    for _ in range(rounds):
-        label = sq_dist(cents).argmin(axis=1)
-        total = np.bincount(label, weights, minlength=k)
-        sums = np.stack([np.bincount(label, weights * pts[:, j], minlength=k) for j in range(pts.shape[1])], axis=1)
-        new = np.where(total[:, None] > 0, sums / np.maximum(total, 1e-300)[:, None], cents)
-        shift = float(np.abs(new - cents).max())
-        cents = new
-        if shift < 1e-6:
-            break
-    dist = sq_dist(cents)
-    label, d2 = dist.argmin(axis=1), dist.min(axis=1)
-    share = min(float(weights[label == c].sum()) for c in range(k)) / float(weights.sum())
-    return cents, float((d2 * weights).sum()), share
-
-
-def _pick_seeds(
-    points: list[tuple[float, ...]], k: int, starts: int = 8, rounds: int = 50, min_share: float = 0.01
-) -> list[tuple[float, ...]]:
-    """k distinct starting centroids from a bounded pool of rows.
-
-    Several starts are refined by Lloyd steps over the pooled points themselves
-    (at most a few tens of thousands, on the driver): the first k distinct pooled points
-    (pooled points come in hash order, so a typical choice) and k-means++ draws
-    from a fixed random seed. Among the starts whose every cluster holds at
-    least ``min_share`` of the pooled points (an operating profile is a real
-    share of operation, not a handful of saturated readings), the one with
-    the least weighted squared error wins; without such a start, the least
-    error overall. The passes over the full data then begin close to a good
-    stationary partition. Returns fewer than k points only when the pooled points hold fewer
-    than k distinct vectors.
-    """
-    counts = Counter(points)
-    distinct = list(counts)
-    if len(distinct) < k:
-        return distinct
-    pts = np.asarray(distinct, dtype=float)
-    weights = np.asarray([counts[p] for p in distinct], dtype=float)
-    rng = np.random.default_rng(20250301)
-    inits = [pts[:k].copy()]
-    for _ in range(starts - 1):
-        chosen = [int(rng.choice(len(pts), p=weights / weights.sum()))]
-        d2 = ((pts - pts[chosen[0]]) ** 2).sum(axis=1)
-        while len(chosen) < k:
-            w = d2 * weights
-            nxt = int(rng.choice(len(pts), p=w / w.sum())) if w.sum() > 0 else int(np.argmax(d2))
-            chosen.append(nxt)
-            d2 = np.minimum(d2, ((pts - pts[nxt]) ** 2).sum(axis=1))
-        inits.append(pts[chosen].copy())
-    best, best_key = inits[0], None
-    for init in inits:
-        cents, err, share = _refine(pts, weights, init, rounds)
-        if len({tuple(c) for c in cents}) < k:
-            continue
-        key = (share < min_share, err)
-        if best_key is None or key < best_key:
-            best, best_key = cents, key
-    return [tuple(float(x) for x in c) for c in best]
-
-
 def _lloyd_step(
     zdf: DataFrame, features: tuple[str, ...], centroids: dict[int, tuple[float, ...]], znames: list[str]
 ) -> tuple[dict[int, int], dict[int, tuple[float, ...]]]:
@@ -370,38 +286,23 @@ def _lloyd_step(
     return sizes, moved
 
 
-def _mllib_centers(zdf: DataFrame, znames: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
-    """Cluster centers of MLlib's k-means over the standardized vectors (empty if not k distinct)."""
+def _starting_centroids(zdf: DataFrame, znames: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
+    """Cluster centers of MLlib's k-means over all standardized vectors.
+
+    Where many vectors repeat, MLlib may find fewer than k distinct centers;
+    k distinct vectors are taken then.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=znames, outputCol="_features").transform(zdf).select("_features")
     fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", initMode="k-means||").fit(vectors)
-    centers = [tuple(float(x) for x in c) for c in fitted.clusterCenters()]
-    return centers if len(set(centers)) == k else []
-
-
-def _seed_pool(df: DataFrame, features: tuple[str, ...], size: int, rows: int) -> list:
-    """The ``size`` rows with the smallest hash of their raw feature values.
-
-    Independent of partitioning and order. Rows are first cut to the lowest
-    slice of the 64-bit hash range expected to hold about four times
-    ``size`` rows, so the final top-N merges a few thousand rows per task
-    at any input size rather than ``size`` rows from every task. The slice
-    widens until it holds ``size`` rows (or all of them), so the result is
-    exactly the top ``size`` by hash.
-    """
-    raw = [F.col(f) for f in features]
-    h = F.xxhash64(*raw)
-    frac = 4.0 * size / max(rows, 1)
-    while True:
-        if frac >= 1.0:
-            return df.select(*raw).orderBy(h, *raw).limit(size).collect()
-        bound = int(-(2**63) + frac * 2.0**64)
-        picked = df.select(*raw).where(h < F.lit(bound)).orderBy(h, *raw).limit(size).collect()
-        if len(picked) >= size:
-            return picked
-        frac *= 4.0
+    centers = {tuple(float(x) for x in c) for c in fitted.clusterCenters()}
+    if len(centers) < k:
+        centers = {tuple(float(x) for x in r) for r in zdf.select(*znames).distinct().orderBy(*znames).limit(k).collect()}
+    if len(centers) < k:
+        raise ValueError(f"fewer than {k} distinct standardized points to train on")
+    return sorted(centers)
 
 
 def train_kmeans(
@@ -410,34 +311,23 @@ def train_kmeans(
     features: tuple[str, ...] = MEASURES,
     max_iter: int = 200,
     tol: float = 2.5e-3,
-    seed_pool: int = 16384,
     name: str = MODEL_NAME,
     trained_at: dt.datetime | None = None,
-    method: str = "lloyd",
     seed: int = 1,
 ) -> ProfileModel:
     """Train K-means profiles on the standardized features of every row.
 
-    Lloyd's algorithm as Spark aggregations: each iteration assigns every row
+    MLlib's k-means (k-means|| with ``seed``) on all rows gives the starting
+    centroids. Lloyd passes as Spark aggregations follow: each assigns every row
     to its nearest centroid with column expressions and sums the assigned
-    z-vectors per centroid (k partial sums per task in the shuffle). Only k
-    centroids travel to the driver per iteration.
-
-    Starting centroids come from the ``seed_pool`` rows with the smallest
-    hash of their raw values (a bounded set, clustered on the driver), so
-    training is deterministic and independent of partitioning. The passes
-    over all rows stop when every centroid lies within ``tol`` of the mean of
-    the rows nearest to it (a stationary partition, measured on all rows), or
-    after ``max_iter`` passes. An empty cluster keeps its centroid. Fewer than
-    k distinct z-vectors is an error.
-
-    ``method="mllib"`` starts instead from MLlib's k-means (k-means||
-    initialization with ``seed``) on the same standardized vectors; the
-    passes above then confirm, or continue to, a stationary partition and
-    count the rows nearest to each centroid.
+    z-vectors per centroid (k partial sums per task in the shuffle). They stop
+    when every centroid lies within ``tol`` of the mean of the rows nearest to it,
+    a stationary partition measured on all rows. An empty cluster keeps its
+    centroid. Errors: fewer than k distinct z-vectors, no such partition after
+    ``max_iter`` passes, and a model too large to be loaded again.
     """
-    if method not in ("lloyd", "mllib"):
-        raise ValueError(f"unknown training method: {method}")
+    if k * len(features) > MAX_MODEL_ROWS:
+        raise ValueError(f"a model of {k} centroids has more than {MAX_MODEL_ROWS} rows")
     stats = fit_scaler(df, features)
     zdf = df.select(*z_columns(stats, features))
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -447,16 +337,7 @@ def train_kmeans(
     zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
-        pool_rows = _seed_pool(df, features, max(seed_pool, k), stats.rows)
-        seeds = _pick_seeds([_standardize_row(r, stats, features) for r in pool_rows], k)
-        if len(seeds) < k:
-            # many repeated vectors in the seed pool: look for k distinct ones
-            rows = zdf.dropDuplicates(znames).limit(k).collect()
-            seeds = _pick_seeds([tuple(float(r[c]) for c in znames) for r in rows], k)
-        if len(seeds) < k:
-            raise ValueError(f"fewer than {k} distinct standardized points to train on")
-        if method == "mllib":
-            seeds = _mllib_centers(zdf, znames, k, seed, max_iter) or seeds
+        seeds = _starting_centroids(zdf, znames, k, seed, max_iter)
         centroids = {i + 1: s for i, s in enumerate(seeds)}
         sizes: dict[int, int] = {}
         for _ in range(max_iter):
@@ -467,7 +348,7 @@ def train_kmeans(
                 break
             centroids = means
         else:
-            sizes, _ = _lloyd_step(zdf, features, centroids, znames)
+            raise ValueError(f"no stationary partition after {max_iter} passes")
     finally:
         zdf.unpersist()
     return ProfileModel(

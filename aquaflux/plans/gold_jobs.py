@@ -100,10 +100,13 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
     their values and stamps. Only the ``estado`` partitions holding a touched
     unit-day are rewritten, and silver is read only for those states. The
     result equals a full rebuild apart from the stamps of untouched rows.
-    Counts: ``read`` silver rows of touched days, ``written`` gold rows of
-    the rewritten states.
+    Where gold does not exist yet, all of it is built. Counts: ``read`` silver
+    rows of touched days, ``written`` gold rows of the rewritten states.
     """
     use_utc(spark)
+    old = read_gold(spark, gold_path, missing_ok=True)
+    if old is None:
+        return build_gold(spark, silver_path, gold_path, as_of)
     touched, touched_path = _stage(spark, touched_days(load), "gold-touched")
     n_touched = touched.count()
     if n_touched == 0:
@@ -118,12 +121,9 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, load: Da
     recomputed = affected.groupBy(
         "estado", "cidade", "unidade_operacional", event_date().alias("data_leitura")
     ).agg(*_gold_aggs(), F.count(F.lit(1)).alias("_rows"))
-    recomputed = _finish(recomputed, as_of)
-    old = read_gold(spark, gold_path, missing_ok=True)
-    if old is not None:
-        old = in_states(old)
-        kept = old.join(keys, _null_safe_keys(old, keys), "left_anti").withColumn("_rows", F.lit(0).cast("bigint"))
-        recomputed = recomputed.unionByName(kept.select(*GOLD_COLUMNS, "_rows"))
+    old = in_states(old)
+    kept = old.join(keys, _null_safe_keys(old, keys), "left_anti").withColumn("_rows", F.lit(0).cast("bigint"))
+    recomputed = _finish(recomputed, as_of).unionByName(kept.select(*GOLD_COLUMNS, "_rows"))
     staged, stage_path = _stage(spark, recomputed, "gold-refresh")
     totals = staged.agg(F.count(F.lit(1)).alias("g"), F.sum("_rows").alias("s")).first()
     overwrite_gold_partitions(staged.select(*GOLD_COLUMNS), gold_path)

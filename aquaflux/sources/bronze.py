@@ -107,8 +107,7 @@ def parse_messages(
     """
     parsed = F.from_json(F.col(value), _READ_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     df = messages.select(*keep, parsed.alias("_m"), F.col(value).alias("_v"))
-    ok = F.col("_m").isNotNull() & (F.col(f"_m.{CORRUPT_COLUMN}").isNull() | is_json_object(F.col("_v")))
-    df = df.withColumn("_ok", ok)
+    df = df.withColumn("_ok", F.col("_m").isNotNull() & is_json_object(F.col("_v")))
     out = [F.when(F.col("_ok"), F.col(f"_m.{c}")).alias(c) for c in RAW_FIELDS]
     return df.select(*keep, *out, *([F.col("_ok").alias(flag)] if flag else []))
 

@@ -30,7 +30,7 @@ def test_jobs_in_sequence(spark, scratch):
     assert spark.sql("SELECT count(*) FROM vw_predicao_risco_vazamento").first()[0] == 6
 
 
-def test_modified_after_and_mllib_options(spark, scratch):
+def test_modified_after_and_training(spark, scratch):
     import datetime as dt
     import time
 
@@ -42,5 +42,5 @@ def test_modified_after_and_mllib_options(spark, scratch):
     silver, models = scratch("silver"), scratch("models")
     out = run(_parser().parse_args(["load-silver", "--bronze", bronze, "--silver", silver, "--modified-after", cut]), spark)
     assert (out["bronze_lines"], out["appended"]) == (4, 3)
-    trained = run(_parser().parse_args(["train-model", "--silver", silver, "--models", models, "--method", "mllib"]), spark)
+    trained = run(_parser().parse_args(["train-model", "--silver", silver, "--models", models]), spark)
     assert sum(trained["cluster_sizes"].values()) == 3

@@ -1,12 +1,15 @@
 """Parsing, alert and rounding rules on hand-made rows."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from aquaflux.functions import alert_flag, parse_event_time, parse_measure, rounded_mean, rounded_pct
+from aquaflux.functions.parsing import is_json_object
 from aquaflux.operators.events import add_calendar, deduplicate
+from aquaflux.sources.bronze import parse_messages
 
 UTC = dt.timezone.utc
 
@@ -58,6 +61,24 @@ def test_rounded_mean_is_exact_at_ties(spark):
     assert got == {1: 1.01, 2: -1.01, 3: None}
 
 
+def test_rounded_mean_counts_values_of_any_size(spark):
+    def mean(*values):
+        return spark.createDataFrame([(v,) for v in values], "s double").agg(rounded_mean("s")).first()[0]
+
+    assert mean(1e12, 2.0, None) == 500000000001.0
+    assert math.isnan(mean(float("nan"), 2.0)) and mean(float("inf"), 2.0) == float("inf")
+
+
+@pytest.mark.parametrize("text,one_object", [
+    ('{"a":1}', True), (' {"a":{"b":[1,2]}} ', True), ("{}", True), ("", False), (None, False), ("5", False),
+    ('{"a":1} junk', False), ('[{"a":1}]', False), ('{"a":1},{"b":2}', False), ('{"a":1}{"b":2}', False),
+    ('{"a":1}]', False), ('{"a":1}}', False), ('{"a":1', False)])
+def test_only_one_whole_json_object_counts(spark, text, one_object):
+    df = spark.createDataFrame([(text,)], "value string")
+    assert df.select(is_json_object("value")).first()[0] is one_object
+    assert parse_messages(df, flag="ok").select("ok").first()[0] is one_object
+
+
 def test_rounded_pct(spark):
     df = spark.createDataFrame([(1, 3), (1, 0), (2, 1), (1, 8), (0, 0)], "a long, b long")
     got = [r[0] for r in df.select(rounded_pct("a", "b")).collect()]

@@ -155,6 +155,9 @@ def test_gold_overwrite_missing_guard_and_refresh(spark, scratch):
     after = {r.estado: r for r in read_gold(spark, gold).collect()}
     assert after["SÃ"].total_leituras == 2 and after["SÃ"].data_processamento_gold == dt.datetime(2025, 5, 2)
     assert after["SP"].data_processamento_gold == dt.datetime(2025, 5, 1)
+    first = scratch("first-gold")
+    refresh_gold(spark, silver, first, load)
+    assert {r.estado for r in read_gold(spark, first).collect()} == states
 
 
 def test_register_table_replaces_and_sees_new_partitions(spark, scratch):

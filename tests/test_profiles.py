@@ -86,21 +86,11 @@ def test_model_store_replaces_and_round_trips(spark, scratch):
     assert a == b
 
 
-def test_mllib_start_recovers_separated_groups(spark):
-    df, _ = blobs(spark, n=40)
-    model = train_kmeans(df, k=3, method="mllib")
-    assert sorted(model.sizes.values()) == [40, 40, 40]
-    with pytest.raises(ValueError):
-        train_kmeans(df, k=3, method="other")
-
-
-@pytest.mark.parametrize("size,rows_hint", [(50, 17856), (500, 17856), (50, 10**9)])
-def test_seed_pool_is_the_top_rows_by_hash(spark, size, rows_hint):
-    from aquaflux.operators.profiles import _seed_pool
-    from tests.conftest import tables
-
-    df = spark.read.parquet(f"{tables('odd')}/meter_readings.parquet").select(*MEASURES)
-    raw = [F.col(m) for m in MEASURES]
-    want = df.orderBy(F.xxhash64(*raw), *raw).limit(size).collect()
-    # a row-count hint far above the truth forces the hash slice to widen
-    assert _seed_pool(df, MEASURES, size, rows_hint) == want
+def test_training_refuses_unsettled_and_oversized_models(spark):
+    rng = random.Random(4)
+    rows = [tuple(rng.random() for _ in MEASURES) for _ in range(2000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{m} double" for m in MEASURES))
+    with pytest.raises(ValueError, match="stationary"):
+        train_kmeans(df, k=8, max_iter=1)
+    with pytest.raises(ValueError, match="rows"):
+        train_kmeans(df, k=2001)
