@@ -286,7 +286,9 @@ def _lloyd_step(
     return sizes, moved
 
 
-def _starting_centroids(zdf: DataFrame, znames: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
+def _starting_centroids(
+    zdf: DataFrame, znames: list[str], k: int, seed: int, max_iter: int, tol: float
+) -> list[tuple[float, ...]]:
     """Cluster centers of MLlib's k-means over all standardized vectors.
 
     Where many vectors repeat, MLlib may find fewer than k distinct centers;
@@ -296,7 +298,7 @@ def _starting_centroids(zdf: DataFrame, znames: list[str], k: int, seed: int, ma
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=znames, outputCol="_features").transform(zdf).select("_features")
-    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", initMode="k-means||").fit(vectors)
+    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features").fit(vectors)
     centers = {tuple(float(x) for x in c) for c in fitted.clusterCenters()}
     if len(centers) < k:
         centers = {tuple(float(x) for x in r) for r in zdf.select(*znames).distinct().orderBy(*znames).limit(k).collect()}
@@ -337,7 +339,7 @@ def train_kmeans(
     zdf = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         znames = [f"z_{f}" for f in features]
-        seeds = _starting_centroids(zdf, znames, k, seed, max_iter)
+        seeds = _starting_centroids(zdf, znames, k, seed, max_iter, tol)
         centroids = {i + 1: s for i, s in enumerate(seeds)}
         sizes: dict[int, int] = {}
         for _ in range(max_iter):
