@@ -12,6 +12,7 @@ documents; ranks and placements are computed where the pieces are.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -30,32 +31,46 @@ _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 _RANK_BITS = 44
 
 
+def _for_words(tokenizer: Tokenizer) -> Tokenizer:
+    """A copy that no longer looks for white space to replace, as single words have none."""
+    model = json.loads(tokenizer.to_str())
+    steps = (model["normalizer"] or {}).get("normalizers", [])
+    steps[:] = [s for s in steps if not (s["type"] == "Replace" and s["pattern"] == {"Regex": r"\s+"})]
+    return Tokenizer.from_str(json.dumps(model))
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
     For tokenizers that drop white space and never merge across it: each
-    word's ids are computed once and remembered, for up to ``memory`` words.
+    word's ids are computed once and remembered. When the remembered words
+    take about ``memory`` bytes, they are set aside, and only those that come
+    up again while the next ones gather are kept.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory: int = 400_000):
-        self._tokenizer, self._known, self._memory = tokenizer, {}, memory
+    def __init__(self, tokenizer: Tokenizer, memory: int = 128 << 20):
+        self._tokenizer, self._memory = tokenizer, memory
+        self._known, self._aside, self._held = {}, {}, 0
+        self._word_tokenizer = _for_words(tokenizer)
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         # Python splits at these four controls; the tokenizer does not count them as white space
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._encode(text)
+            return self._encode(self._tokenizer, text)
         words, known = text.split(), self._known
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            own = {w: known.get(w) or self._encode(w) for w in set(words)}
-        if len(known) > self._memory:
-            known.clear()
-        known.update((w, ids) for w, ids in own.items() if len(w) <= 64)
-        return b"".join([own[w] for w in words])
+            for w in set(words).difference(known):
+                known[w] = ids = self._aside.get(w) or self._encode(self._word_tokenizer, w)
+                self._held += 200 + len(w) + len(ids)
+        if self._held > self._memory:
+            self._known, self._aside, self._held = {}, known, 0
+        return b"".join([known[w] for w in words])
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and held-out labels, on small rows made up here."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aquaflux.llm.approximate_search import nearest_neighbours
 from aquaflux.llm.chat import format_conversations, loss_text, parse_formatted
@@ -17,7 +19,7 @@ from aquaflux.llm.language_id import predict_languages
 from aquaflux.llm.line_dedup import remove_repeated_lines
 from aquaflux.llm.mixing import find_exponent, mix_sources, weights_at
 from aquaflux.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from aquaflux.llm.packing import best_fit_rounds, pack
+from aquaflux.llm.packing import WordEncoder, best_fit_rounds, pack
 from aquaflux.llm.resharding import min_cost_flow, reshard
 from aquaflux.llm.warc import archive_pages, read_archives
 
@@ -145,6 +147,14 @@ def test_archives_give_back_every_page(spark):
         assert got[i].payload == (None if i in (50, 51) else data)
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode = WordEncoder(whole, memory=20_000)  # turns over many times
+    odd = ["", " \t\n", "a\x1cb c", "It's 42, ΑΣ. İ! e\u0301\u00a0x\u2003y", "no<|endoftext|>gap <|endoftext|>", "z" * 300]
+    for text in odd + [prose(i, 80) + f" w{i}x, {i}." for i in range(200)] + odd:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = [random.Random(i).randint(1, 64) for i in range(500)] + [64] * 5
     pieces = spark.createDataFrame([(i, 0, 0, n, zlib.crc32(b"")) for i, n in enumerate(lengths)],
