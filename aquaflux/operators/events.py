@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquaflux.functions.parsing import parse_event_time, parse_measure
-from aquaflux.schemas import EVENT_COLUMNS, MEASURES
+from aquaflux.schemas import MEASURES
+from aquaflux.sources.bronze import parse_messages
 
 # Timestamp layout of encoded events: ISO-8601 UTC with microseconds.
 ENCODED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -133,6 +134,16 @@ def encode_events(df: DataFrame, keep: tuple[str, ...] = ("event_id",)) -> DataF
     return df.select(*keep, F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def event_columns(df: DataFrame) -> DataFrame:
-    """Project the 13 event columns."""
-    return df.select(*EVENT_COLUMNS)
+def unusable_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose ``value`` gives no usable event, unchanged, with the first ``reason`` that applies.
+
+    ``not_json``: not one JSON object. ``no_event_id``: the id is missing or
+    null. ``no_event_time``: the time is missing, null or not a valid instant.
+    """
+    parsed = parse_messages(messages, keep=tuple(messages.columns), flag="_object")
+    reason = (
+        F.when(~F.col("_object"), F.lit("not_json"))
+        .when(F.col("event_id").isNull(), F.lit("no_event_id"))
+        .when(parse_event_time("timestamp").isNull(), F.lit("no_event_time"))
+    )
+    return parsed.select(*messages.columns, reason.alias("reason")).where("reason IS NOT NULL")

@@ -115,8 +115,3 @@ def parse_messages(
 def infer_bronze_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema Spark infers from the bronze lines themselves (one pass over the data)."""
     return spark.read.option("recursiveFileLookup", "true").json(path).schema
-
-
-def write_lines(df: DataFrame, path: str, value: str = "value") -> None:
-    """Append a column of text lines to a bronze folder as text files."""
-    df.select(F.col(value).alias("value")).write.mode("append").text(path)
