@@ -1,16 +1,16 @@
 """Removal of repeated and nearly repeated lines across documents, in SQL functions.
 
-Lines are compared in lower case, with digits as 0 and everything else but
-letters as spaces. Each gets a 64-bit SimHash of its words. Lines whose SimHashes
-differ in at most three bits agree in two of five blocks of bits, so every such
-pair shares one of ten keys; an edit similarity of 90% confirms it. Of each
-connected group of lines the first occurrence stays.
+Lines are equal if they differ only in case, white space and punctuation at the
+end of words. Lines that share one of a few keys are compared, and an edit
+similarity of 90%, with all digits and signs, links them. The keys of a line are
+the smallest hashes of its runs of three words; short lines also have keys of
+all words but one, and very short ones of their first and last letters. Pairs
+that differ in more than 40% of their words are not compared letter by letter.
+Of each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,47 +18,51 @@ from pyspark.sql.window import Window
 from aquaflux.llm.components import connected_components
 from aquaflux.llm.staging import Staging
 
-MAX_DISTANCE = 3
+#: Runs of three words that serve as keys of a line.
+RUNS = 12
+#: Most words that a pair of similar lines may differ in, in percent of the words of both.
+MAX_OTHER_WORDS = 40
 #: Lists of lines or documents up to this length are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_MAX_ROWS = 1_000_000
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-_LANES = 0x0001000100010001  # four counters of 16 bits in one integer
-
+_KEYS = f"""array_distinct(concat(
+    slice(sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
+                               (w, i) -> xxhash64(w, words[i + 1], words[i + 2]))), 1, {RUNS}),
+    if(size(words) BETWEEN 2 AND 8,
+       transform(words, (w, i) -> xxhash64(concat_ws(' ', slice(words, 1, i), slice(words, i + 2, 8)))), array()),
+    if(size(words) < 8, array(xxhash64(concat_ws(' ', words))), array()),
+    if(length < 20, array(xxhash64('first', left(norm, 5)), xxhash64('last', right(norm, 5))), array())))"""
 
-def normalised(line: Column) -> Column:
-    """Lower-case words with digits as 0, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}0]+", " "))
+_PARITIES = [f"""aggregate(hashes, 0L, (bits, h) -> bits ^ if((h & 192) = {i << 6}, shiftleft(1L, cast(h & 63 AS int)), 0L))"""
+             for i in range(4)]
 
 
-def _simhash() -> Column:
-    """The majority of each of the 64 hash bits over a line's words, from their packed counts."""
-    bits = [F.when(F.shiftrightunsigned(f"lane_{i}", 16 * j).bitwiseAND(0xFFFF) * 2 > F.col("words"),
-                   F.lit((1 << (16 * j + i)) - (1 << 64 if 16 * j + i == 63 else 0))).otherwise(F.lit(0))
-            for i in range(16) for j in range(4)]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
-    return bits[0].cast("bigint")
+def normalised(line: Column) -> Column:
+    """A line in lower case with single spaces, without punctuation at the end of words."""
+    marks = r"[\p{Po}&&[^*/%&#@\\]]"
+    bare = F.regexp_replace(F.lower(line), rf"(?<!{marks}){marks}++(?=[\s\p{{Z}}]|$)", "")
+    return F.trim(F.regexp_replace(bare, r"[\s\p{Z}]+", " "))
 
 
-def line_hashes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line`` (a 64-bit hash of the normalised line) and ``simhash`` of lines with words.
+def line_hashes(documents: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``pos``, ``line`` (a 64-bit hash of the normalised line), ``keys`` and ``sketch`` of lines with words.
 
-    Lines of more than 32,767 words have no SimHash; they are compared for equality only.
+    The sketch has the length, the number of words and 256 bits; each word flips one of them, so that two
+    lines differ in no more bits than words. Lines too short for a similar one that is not equal have no keys.
     """
     lines = documents.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    words = lines.select("doc_id", "pos", normalised(F.col("raw")).alias("norm")).where("norm <> ''").select(
-        "doc_id", "pos", F.xxhash64("norm").alias("line"), F.explode(F.split("norm", " ")).alias("word"))
-    hashed = words.select("doc_id", "pos", "line", F.xxhash64("word").alias("bits"))
-    counts = hashed.groupBy("doc_id", "pos", "line").agg(
-        F.count(F.lit(1)).alias("words"),
-        *[F.try_sum(F.shiftright("bits", i).bitwiseAND(F.lit(_LANES))).alias(f"lane_{i}") for i in range(16)])
-    return counts.select("doc_id", "pos", "line", F.when(F.col("words") < 32768, _simhash()).alias("simhash"))
+    split = lines.where(F.col("raw").rlike(r"[\p{L}\p{N}]")).select("doc_id", "pos", normalised(F.col("raw")).alias("norm"))
+    words = split.select("*", F.length("norm").alias("length"), F.split("norm", r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    hashed = words.select("*", F.expr("transform(words, w -> xxhash64(w))").alias("hashes"))
+    sketch = F.struct("length", F.size("words").alias("words"), *[F.expr(p).alias(f"p{i}") for i, p in enumerate(_PARITIES)])
+    keys = F.when(F.col("length") * (100 - percent) >= 100, F.expr(_KEYS))
+    return hashed.select("doc_id", "pos", F.xxhash64("norm").alias("line"), keys.alias("keys"), sketch.alias("sketch"))
 
 
-def _keys() -> Column:
-    block = lambda at, n: F.shiftrightunsigned("simhash", at).bitwiseAND((1 << n) - 1)
-    return F.array(*[F.lit(i << 26) + F.shiftleft(block(*a), 13) + block(*b)
-                     for i, (a, b) in enumerate(combinations(_BLOCKS, 2))])
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of two lines allow the similarity; lines of few words always pass by their words."""
+    bits = " + ".join(f"bit_count({a}.p{i} ^ {b}.p{i})" for i in range(4))
+    return F.expr(f"least({a}.length, {b}.length) * 100L >= greatest({a}.length, {b}.length) * {percent}L AND "
+                  f"(least({a}.words, {b}.words) <= 8 OR ({bits}) * 100L <= ({a}.words + {b}.words) * {MAX_OTHER_WORDS}L)")
 
 
 def _confirm(pairs: DataFrame, first: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -79,27 +83,30 @@ def _confirm(pairs: DataFrame, first: DataFrame, documents: DataFrame, percent:
 
 def _linked_lines(first: DataFrame, documents: DataFrame, percent: int, staging: Staging) -> DataFrame:
     """``node`` and ``root`` of lines that are connected with another one."""
-    keyed = first.where("simhash IS NOT NULL").select(F.explode(_keys()).alias("key"), "line", "simhash")
     inside = Window.partitionBy("key")
     meetings = staging.write(
-        keyed.withColumn("head", F.min(F.struct("line", "simhash")).over(inside))
-        .withColumn("last", F.max("line").over(inside)).where("head.line <> last").drop("last"), "meetings")
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
+        first.select(F.explode("keys").alias("key"), "line").withColumn("head", F.min("line").over(inside))
+        .withColumn("last", F.max("line").over(inside)).where("head <> last").drop("last"), "meetings")
+    sketches = first.select("line", "sketch")
     # first every line against the smallest one that it shares a key with
-    heads = staging.write(meetings.where("line <> head.line").where(near("simhash", "head.simhash"))
-                          .select(F.col("line").alias("a"), F.col("head.line").alias("b")).distinct(), "pairs")
+    met = meetings.where("line <> head").select(F.col("line").alias("a"), F.col("head").alias("b")).distinct()
+    heads = staging.write(
+        met.join(sketches.select(F.col("line").alias("a"), F.col("sketch").alias("x")), "a")
+        .join(sketches.select(F.col("line").alias("b"), F.col("sketch").alias("y")), "b")
+        .where(_may_be_similar("x", "y", percent)).select("a", "b"), "pairs")
     links = staging.write(_confirm(heads, first, documents, percent), "links")
     roots = connected_components(links, staging)
     # then lines that share a key but are still apart against each other
-    placed = meetings.join(roots, meetings["line"] == roots["node"], "left").select(
-        "key", "line", "simhash", F.coalesce("root", "line").alias("root"))
+    placed = staging.write(
+        meetings.join(roots, meetings["line"] == roots["node"], "left").join(sketches, "line")
+        .select("key", "line", "sketch", F.coalesce("root", "line").alias("root")), "placed")
     a, b = placed.alias("a"), placed.alias("b")
     rest = staging.write(
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
-               & (F.col("a.root") != F.col("b.root")) & near("a.simhash", "b.simhash"))
+               & (F.col("a.root") != F.col("b.root")) & _may_be_similar("a.sketch", "b.sketch", percent))
         .select(F.col("b.line").alias("a"), F.col("a.line").alias("b")).distinct().join(heads, ["a", "b"], "left_anti"),
         "pairs")
-    staging.clear(meetings, heads)
+    staging.clear(meetings, heads, placed)
     joined = staging.write(links.union(_confirm(rest, first, documents, percent)), "links")
     staging.clear(rest, links)
     return connected_components(joined, staging)
@@ -116,9 +123,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     null, the text stays.
     """
     staging = Staging(documents.sparkSession)
-    lines = staging.write(line_hashes(documents.where("doc_id IS NOT NULL")), "lines")
+    lines = staging.write(line_hashes(documents.where("doc_id IS NOT NULL"), percent), "lines")
     first = staging.write(lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "pos")).alias("at"), F.first("simhash").alias("simhash"),
+        F.min(F.struct("doc_id", "pos")).alias("at"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"),
         F.count(F.lit(1)).alias("n")), "lines")
     roots = _linked_lines(first, documents, percent, staging)
     grouped = first.join(roots, first["line"] == roots["node"], "left").select(

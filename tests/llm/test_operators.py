@@ -96,11 +96,21 @@ def test_repeated_and_similar_lines_stay_once(spark):
     rows = [(1, f"{line}\nfirst\n***"), (2, f"FIRST!\n{near}\n***\nown"), (3, "first"), (4, None), (5, ""), (None, "first")]
     got = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(documents(spark, rows)).collect()}
     assert got[1] == (f"{line}\nfirst\n***", 0) and got[3] == ("", 1)
-    assert got[2] in (("***\nown", 2), (f"{near}\n***\nown", 1))
+    assert got[2] == ("***\nown", 2)
     assert got[4] == (None, 0) and got[5] == ("", 0) and got[None] == ("first", 0)
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_similar_lines_of_every_length_go(spark):
+    rows = []
+    for i, n in enumerate([2, 3, 5, 10, 20, 50, 150] * 5):
+        words = prose(500 + i, n).split()
+        words[i % n] = words[i % n][:-1] + "x"  # one letter of one word
+        rows += [(i, prose(500 + i, n)), (100 + i, " ".join(words))]
+    got = {r.doc_id: r.lines_removed for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {i: int(i >= 100) for i, _ in rows}
+
+
 def test_flow_moves_the_fewest_bytes():
     cost = [[int(i != j) for j in range(3)] for i in range(2)]
     flow = min_cost_flow([70, 20], [30, 30, 30], cost)
