@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from aquaflux.llm.approximate_search import nearest_neighbours
 from aquaflux.llm.chat import format_conversations, loss_text, parse_formatted
+from aquaflux.llm.collocations import mine_collocations
 from aquaflux.llm.exact_search import exact_top_k
 from aquaflux.llm.language_id import predict_languages
 from aquaflux.llm.line_dedup import remove_repeated_lines
 from aquaflux.llm.mixing import mix_sources
 from aquaflux.llm.near_duplicates import near_duplicate_groups
 from aquaflux.llm.packing import pack_documents
+from aquaflux.llm.repeated_passages import remove_repeated_passages
 from aquaflux.llm.resharding import SIZE, reshard
 from aquaflux.llm.warc import archive_pages, read_archives
+from aquaflux.llm.whitening import whiten
 
 SHARDS = 8
 
@@ -97,3 +100,19 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents and epochs of a mixture in which small sources are repeated up to 1.5 times."""
     return mix_sources(_table(spark, tables, "documents")).select("doc_id", "source", "epoch", "position")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector on the 32 strongest directions of the table, each scaled to variance one."""
+    return whiten(_table(spark, tables, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that occur earlier."""
+    found = remove_repeated_passages(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of every language."""
+    return mine_collocations(_table(spark, tables, "documents"))

@@ -32,14 +32,15 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS, _INVERSES = _powers(_BASE, _SEGMENT * 2), _powers(_INVERSE, _SEGMENT * 2)
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: bytes, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the byte offset of every word, in order.
 
-    Long texts are hashed in segments cut between words, so memory follows the
-    number of words and the longest word.
+    With ``lower=False`` the words are taken as they are. Long texts are hashed
+    in segments cut between words, so memory follows the number of words and
+    the longest word.
     """
     hashes, places, at = [], [], 0
-    data = np.frombuffer(text.translate(_LOWER), dtype=np.uint8)
+    data = np.frombuffer(text.translate(_LOWER) if lower else text, dtype=np.uint8)
     while at < len(data):
         end = min(len(data), at + _SEGMENT)
         while end < len(data) and not _SPACE[data[end]]:
