@@ -11,31 +11,80 @@ phrase on it is boilerplate rather than a habit of the language.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquaflux.llm.components import connected_components
+from aquaflux.llm.shingles import in_groups, mix, word_hashes
 from aquaflux.llm.staging import Staging
 
 #: Pieces end at these signs and at line breaks; no phrase reaches over them.
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-
-
-def count_edges(documents: DataFrame) -> DataFrame:
-    """``lang``, ``w1``, ``w2``, ``w3`` and ``count``: runs of three words, and what remains at the end of pieces.
-
-    Every word starts one run. The last two words of a piece start shorter ones,
-    with nulls in place of the words that are missing.
+_PIECE_ENDS, _END, _SPACE = b".,;:!?\n\x0b\x0c\r", 10, 32
+_PLAIN = bytes(_END if c in _PIECE_ENDS else _SPACE if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
+#: Bytes of text whose runs a task counts together before it sends them on.
+GROUP_BYTES = 1 << 24
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language, line break and run of words in one text, with the run's occurrences in a group of texts."""
+    for batch in batches:
+        langs, texts, done = batch.column(0), batch.column(1).to_pylist(), 0
+        for group in in_groups(texts, GROUP_BYTES):
+            lang = langs.slice(done, len(group)).dictionary_encode()
+            done += len(group)
+            text = b"\n".join(group).translate(_PLAIN) + b"\n"
+            hashes, starts = word_hashes(text, lower=False)
+            if not len(hashes):
+                continue
+            data = np.frombuffer(text, np.uint8)
+            ends = np.flatnonzero(data == _END)
+            piece = np.append(np.searchsorted(ends, starts), [-1, -2])
+            letters = (data != _END) & (data != _SPACE)
+            offsets = np.append(np.cumsum(letters)[starts] - 1, letters.sum()).astype(np.int32)
+            words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[letters])])
+            of = lang.indices.to_numpy()[np.searchsorted(np.cumsum([len(t) + 1 for t in group]), starts, side="right")]
+            key = mix(hashes + mix(of.astype(np.uint64) + np.uint64(1)))
+            for j in (1, 2):
+                key = mix(key + np.where(piece[j:len(hashes) + j] == piece[:-2], np.append(hashes[j:], hashes[:j]), np.uint64(j)))
+            _, first, count = np.unique(key, return_index=True, return_counts=True)
+            parts = [words.take(pa.array(first))]
+            for j in (1, 2):
+                parts.append(words.take(pa.array(first + j, mask=piece[first + j] != piece[first])))
+            run = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+            run = pc.binary_join_element_wise(lang.dictionary.take(pa.array(of[first])), run, "\n")
+            yield pa.RecordBatch.from_arrays([run, pa.array(count)], names=["run", "count"])
+
+
+def count_phrases(documents: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``w1``, ``w2``, ``w3`` and ``f``: all words, and pairs and triples that occur ``least`` times.
+
+    Every word starts one counted run of three. The last two words of a piece
+    start shorter ones, with nothing in place of the words that are missing.
     """
-    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
-    pieces = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                              F.explode(F.split(lower, PIECE_END)).alias("piece"))
-    words = pieces.select("lang", F.split(F.expr(r"trim(BOTH ' \t' FROM piece)"), r"[ \t]+").alias("w")).where("w[0] <> ''")
-    # the shorter arrays are filled up with nulls
-    runs = F.arrays_zip(F.col("w").alias("w1"), F.expr("slice(w, 2, size(w))").alias("w2"), F.expr("slice(w, 3, size(w))").alias("w3"))
-    return words.select("lang", F.inline(runs).alias("w1", "w2", "w3")).groupBy("lang", "w1", "w2", "w3").count()
+    # spaces part the words of a run, so that a language's name is sent without any
+    lang = F.translate(F.coalesce(F.col("lang").cast("string"), F.lit("und")), " ", "\1")
+    text = documents.where("text IS NOT NULL").select(lang, F.col("text").cast("binary"))
+    # all runs that leave a node come together, so that its flow needs no shuffle of its own
+    node = F.substring_index("run", " ", 2)
+    runs = text.mapInArrow(_count_runs, "run string, count bigint").repartition(node).withColumn("node", node)
+    edges = runs.groupBy("node", "run").agg(F.sum("count").alias("f"))
+    flow = F.sum("f").over(Window.partitionBy("node"))
+    first = F.row_number().over(Window.partitionBy("node").orderBy("run")) == 1
+    edges = edges.withColumns({"flow": flow, "first": first})
+    # a word's own flow is that of all nodes that it starts
+    phrases = F.array(
+        F.when((F.col("f") >= least) & F.col("run").like("% % %"), F.struct("run", "f")),
+        F.when(F.col("first") & (F.col("flow") >= least) & F.col("node").like("% %"), F.struct(F.col("node"), F.col("flow"))),
+        F.when(F.col("first"), F.struct(F.substring_index("run", " ", 1), F.col("flow"))))
+    found = edges.select(F.inline(phrases)).where("run IS NOT NULL").groupBy("run").agg(F.sum("f").alias("f"))
+    w = F.split(F.substring_index("run", "\n", -1), " ")
+    lang = F.expr("left(run, length(run) - length(substring_index(run, '\n', -1)) - 1)")
+    return found.select(F.translate(lang, "\1", " ").alias("lang"), *[F.get(w, F.lit(i)).alias(f"w{i + 1}") for i in range(3)], "f")
 
 
 def _score(whole: str, first: str, rest: str) -> Column:
@@ -78,15 +127,13 @@ def mine_collocations(documents: DataFrame, least: int = 10, most: int = 2000, c
     Null and empty texts add nothing; equal rows count each.
     """
     staging = Staging(documents.sparkSession)
-    edges = staging.write(count_edges(documents), "edges")
-    words = staging.write(edges.groupBy("lang", "w1").agg(F.sum("count").alias("f")), "words")
-    nodes = staging.write(edges.where("w2 IS NOT NULL").groupBy("lang", "w1", "w2").agg(F.sum("count").alias("a"))
-                          .where(F.col("a") >= least), "nodes")
-    often = edges.where("w3 IS NOT NULL").where(F.col("count") >= least).withColumnRenamed("count", "a")
+    phrases = staging.write(count_phrases(documents, least), "phrases")
+    words = phrases.where("w2 IS NULL")
+    nodes = phrases.where("w2 IS NOT NULL AND w3 IS NULL").select("lang", "w1", "w2", F.col("f").alias("a"))
+    often = phrases.where("w3 IS NOT NULL").withColumnRenamed("f", "a")
     pair = lambda first, second, name: nodes.select("lang", F.col("w1").alias(first), F.col("w2").alias(second), F.col("a").alias(name))
     # a phrase's parts occur at least as often as the phrase, so every lookup finds its row
     triples = staging.write(often.join(pair("w1", "w2", "f12"), ["lang", "w1", "w2"]).join(pair("w2", "w3", "f23"), ["lang", "w2", "w3"]), "triples")
-    staging.clear(edges)
     around = triples.select("lang", "w1", "w2", "a", "f12").union(triples.select("lang", "w2", "w3", "a", "f23"))
     covered = around.where(F.col("a") * 100 >= F.col("f12") * covered_percent).select("lang", "w1", "w2").distinct()
     single = lambda at, name: words.select("lang", F.col("w1").alias(at), F.col("f").alias(name))

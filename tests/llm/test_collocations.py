@@ -35,7 +35,7 @@ def test_equals_plain_counts(spark):
     words = "A b c d É f g h".split()
     rows = [(" ".join(rng.choices(words, k=rng.randrange(40))).replace("g", "g" + rng.choice([".", "\n", "\t", " ", ", x"])),
              rng.choice(["xx", "xx", "yy", None])) for _ in range(150)]
-    rows += [("na na na na " * 20, "yy"), (None, "xx"), ("", None), (" .\t; ", "zz")]
+    rows += [("na na na na " * 20, "yy"), (None, "xx"), ("", None), (" .\t; ", "zz"), ("one two " * 20, "a language\nof 3 words")]
     fixed = "in the name of the seven quiet rivers"  # eight words, only ever in this order
     rows += [(f"{fixed}, {rng.choice(words)}", "en") for _ in range(12)]
     df = spark.createDataFrame([(*r, 5) for r in rows], "text string, lang string, count int")
