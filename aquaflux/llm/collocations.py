@@ -77,10 +77,11 @@ def count_phrases(documents: DataFrame, least: int) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("node").orderBy("run")) == 1
     edges = edges.withColumns({"flow": flow, "first": first})
     # a word's own flow is that of all nodes that it starts
+    phrase = lambda when, run, f: F.when(when, F.struct(run.alias("run"), F.col(f).alias("f")))
     phrases = F.array(
-        F.when((F.col("f") >= least) & F.col("run").like("% % %"), F.struct("run", "f")),
-        F.when(F.col("first") & (F.col("flow") >= least) & F.col("node").like("% %"), F.struct(F.col("node"), F.col("flow"))),
-        F.when(F.col("first"), F.struct(F.substring_index("run", " ", 1), F.col("flow"))))
+        phrase((F.col("f") >= least) & F.col("run").like("% % %"), F.col("run"), "f"),
+        phrase(F.col("first") & (F.col("flow") >= least) & F.col("node").like("% %"), F.col("node"), "flow"),
+        phrase(F.col("first"), F.substring_index("run", " ", 1), "flow"))
     found = edges.select(F.inline(phrases)).where("run IS NOT NULL").groupBy("run").agg(F.sum("f").alias("f"))
     w = F.split(F.substring_index("run", "\n", -1), " ")
     lang = F.expr("left(run, length(run) - length(substring_index(run, '\n', -1)) - 1)")
