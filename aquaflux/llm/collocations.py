@@ -27,7 +27,7 @@ from aquaflux.llm.staging import Staging
 _PIECE_ENDS, _END, _SPACE = b".,;:!?\n\x0b\x0c\r", 10, 32
 _PLAIN = bytes(_END if c in _PIECE_ENDS else _SPACE if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Bytes of text whose runs a task counts together before it sends them on.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 22
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
