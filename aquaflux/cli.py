@@ -5,6 +5,7 @@
     build-gold    --silver PATH --gold PATH
     refresh-gold  --silver PATH --gold PATH --load-date YYYY-MM-DD
     train-model   --silver PATH --models PATH [--k 3]
+    register      --silver PATH --gold PATH --models PATH
     refresh       --bronze PATH --silver PATH --gold PATH --models PATH [--as-of YYYY-MM-DD]
 
 Each prints one JSON line with what it did.
@@ -55,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--models", required=True)
     p.add_argument("--k", type=int, default=3)
 
+    p = sub.add_parser("register", help="register tables and views over the files as they are")
+    for name in ("--silver", "--gold", "--models"):
+        p.add_argument(name, required=True)
+
     p = sub.add_parser("refresh", help="daily full refresh: load, gold, model, tables and views")
     for name in ("--bronze", "--silver", "--gold", "--models"):
         p.add_argument(name, required=True)
@@ -66,7 +71,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     """Run one job and return its report."""
     from aquaflux.operators.profiles import train_kmeans
     from aquaflux.plans.gold_jobs import build_gold, refresh_gold
-    from aquaflux.plans.refresh import LakehousePaths, refresh
+    from aquaflux.plans.refresh import LakehousePaths, refresh, register
     from aquaflux.plans.silver_jobs import load_silver
     from aquaflux.schemas import MEASURES
     from aquaflux.session import use_utc
@@ -89,6 +94,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         model = train_kmeans(silver, k=args.k, trained_at=dt.datetime.now(dt.timezone.utc))
         path = save_model(spark, model, args.models)
         return {"job": args.job, "model": path, "cluster_sizes": {str(k): v for k, v in model.sizes.items()}}
+    if args.job == "register":
+        return {"job": args.job, "views": register(spark, LakehousePaths("", args.silver, args.gold, args.models))}
     paths = LakehousePaths(args.bronze, args.silver, args.gold, args.models)
     kpis, report = refresh(spark, paths, args.as_of, dt.datetime.now(dt.timezone.utc))
     return {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquaflux.operators.profiles import ProfileModel, train_kmeans
 from aquaflux.schemas import MEASURES, MODEL_NAME
 from aquaflux.session import use_utc
-from aquaflux.sources.catalog import register_leak_risk_view
+from aquaflux.sources.catalog import MODEL_TABLE, refresh_partitions, register_leak_risk_view
 from aquaflux.sources.model_store import load_model, save_model
 
 
@@ -27,6 +27,8 @@ def refresh_model(
     stamp = trained_at or dt.datetime.now(dt.timezone.utc)
     model = train_kmeans(silver.select(*MEASURES), k=k, name=name, trained_at=stamp)
     save_model(spark, model, store, name)
+    if spark.catalog.tableExists(MODEL_TABLE):
+        refresh_partitions(spark, MODEL_TABLE, partitioned=False)
     stored = load_model(spark, store, name)
     stored.sizes = dict(model.sizes)
     register_leak_risk_view(spark, silver, stored)

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from aquaflux.plans.gold_jobs import build_gold
 from aquaflux.plans.model_jobs import refresh_model
 from aquaflux.plans.silver_jobs import load_silver
-from aquaflux.schemas import GOLD_PARTITIONS, GOLD_SCHEMA, SILVER_PARTITIONS, SILVER_SCHEMA
+from aquaflux.schemas import MODEL_NAME, SILVER_PARTITIONS, SILVER_SCHEMA
 from aquaflux.session import use_utc
-from aquaflux.sources.catalog import VIEW_NAMES, register_table, register_views
+from aquaflux.sources.catalog import SILVER_TABLE, VIEW_NAMES, create_views, register_layers, register_table
 from aquaflux.sources.layers import LayerCounts
-
-SILVER_TABLE = "telemetry_silver"
-GOLD_TABLE = "telemetry_gold_summary"
+from aquaflux.sources.model_store import model_path
 
 
 @dataclass
@@ -38,6 +36,19 @@ class RefreshReport:
     clusters: dict[int, int] = field(default_factory=dict)
 
 
+def register(spark: SparkSession, paths: LakehousePaths, model: str = MODEL_NAME) -> dict[str, str]:
+    """Register tables and views over the files as they are; loads and builds nothing.
+
+    Run it after any load: partitions written since the last registration
+    become visible, and later sessions of the same catalog can query the
+    tables and the four views. Registering again changes nothing. Returns the
+    views' names.
+    """
+    use_utc(spark)
+    register_layers(spark, paths.silver, paths.gold, model_path(paths.models, model))
+    return create_views(spark)
+
+
 def refresh(
     spark: SparkSession,
     paths: LakehousePaths,
@@ -55,9 +66,7 @@ def refresh(
     _, report.silver = load_silver(spark, paths.bronze, paths.silver, "new_only", as_of_date)
     register_table(spark, SILVER_TABLE, paths.silver, SILVER_SCHEMA, SILVER_PARTITIONS)
     report.gold = build_gold(spark, paths.silver, paths.gold, as_of_time)
-    register_table(spark, GOLD_TABLE, paths.gold, GOLD_SCHEMA, GOLD_PARTITIONS)
-    silver = spark.table(SILVER_TABLE)
-    model = refresh_model(spark, silver, paths.models, k=k, trained_at=as_of_time)
+    model = refresh_model(spark, spark.table(SILVER_TABLE), paths.models, k=k, trained_at=as_of_time)
     report.clusters = dict(model.sizes)
-    register_views(spark, silver, spark.table(GOLD_TABLE), model)
+    register(spark, paths)
     return spark.sql(f"SELECT * FROM {VIEW_NAMES['kpi']}"), report

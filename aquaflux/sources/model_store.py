@@ -10,7 +10,8 @@ from aquaflux.operators.profiles import ProfileModel
 from aquaflux.schemas import MODEL_COLUMNS, MODEL_SCHEMA
 
 
-def _model_path(store: str, name: str) -> str:
+def model_path(store: str, name: str) -> str:
+    """The folder of a stored model."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
         raise ValueError(f"invalid model name: {name!r}")
     return f"{store.rstrip('/')}/{name}"
@@ -21,14 +22,14 @@ def save_model(spark: SparkSession, model: ProfileModel | DataFrame, store: str,
     df = model.to_frame(spark) if isinstance(model, ProfileModel) else model.select(*MODEL_COLUMNS)
     if name is None:
         name = model.name if isinstance(model, ProfileModel) else df.select("model_name").first()[0]
-    path = _model_path(store, name)
+    path = model_path(store, name)
     df.coalesce(1).write.mode("overwrite").parquet(path)
     return path
 
 
 def load_model_frame(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The stored model of that name, in table form."""
-    return spark.read.schema(MODEL_SCHEMA).parquet(_model_path(store, name)).select(*MODEL_COLUMNS)
+    return spark.read.schema(MODEL_SCHEMA).parquet(model_path(store, name)).select(*MODEL_COLUMNS)
 
 
 def load_model(spark: SparkSession, store: str, name: str) -> ProfileModel:
