@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -74,6 +75,31 @@ def write_silver(df: DataFrame, path: str) -> None:
     )
 
 
+def overwrite_silver_partitions(df: DataFrame, path: str) -> None:
+    """Replace only the ``estado/ano/mes`` partitions present in ``df``."""
+    (
+        df.select(*SILVER_COLUMNS)
+        .hint("rebalance", *SILVER_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*SILVER_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def empty_partitions(rows: DataFrame) -> None:
+    """Replace the partitions of silver that hold ``rows`` with ones without rows.
+
+    ``rows`` selects whole partitions of a silver layer as read from its files.
+    """
+    spark = rows.sparkSession
+    paths = spark.sparkContext._jvm.org.apache.spark.paths.SparkPath
+    nothing = spark.createDataFrame([], T.StructType([f for f in SILVER_SCHEMA if f.name not in SILVER_PARTITIONS]))
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
+    for (url,) in rows.select(folder).distinct().collect():
+        nothing.write.mode("overwrite").parquet(paths.fromUrlString(url).toPath().toString())
+
+
 def write_gold(df: DataFrame, path: str) -> None:
     """Replace the whole gold table, partitioned by ``estado``.
 
