@@ -5,6 +5,8 @@
     build-gold    --silver PATH --gold PATH
     refresh-gold  --silver PATH --gold PATH --load-date YYYY-MM-DD
     train-model   --silver PATH --models PATH [--k 3]
+    publish-gold  --silver PATH --gold PATH [--set-back VERSION]
+    merge-corrections --messages PATH --silver PATH [--as-of YYYY-MM-DD]
     register      --silver PATH --gold PATH --models PATH
     refresh       --bronze PATH --silver PATH --gold PATH --models PATH [--as-of YYYY-MM-DD]
 
@@ -56,6 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--models", required=True)
     p.add_argument("--k", type=int, default=3)
 
+    p = sub.add_parser("publish-gold", help="silver -> a new version of gold, or back to an earlier one")
+    p.add_argument("--silver")
+    p.add_argument("--gold", required=True)
+    p.add_argument("--set-back", type=int)
+
+    p = sub.add_parser("merge-corrections", help="give every event in a Parquet table of messages its latest version in silver")
+    p.add_argument("--messages", required=True)
+    p.add_argument("--silver", required=True)
+    p.add_argument("--as-of", type=_date)
+
     p = sub.add_parser("register", help="register tables and views over the files as they are")
     for name in ("--silver", "--gold", "--models"):
         p.add_argument(name, required=True)
@@ -70,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     """Run one job and return its report."""
     from aquaflux.operators.profiles import train_kmeans
-    from aquaflux.plans.gold_jobs import build_gold, refresh_gold
+    from aquaflux.plans.correction_jobs import merge_corrections
+    from aquaflux.plans.gold_jobs import build_gold, gold_versions, publish_gold, refresh_gold
     from aquaflux.plans.refresh import LakehousePaths, refresh, register
     from aquaflux.plans.silver_jobs import load_silver
     from aquaflux.schemas import MEASURES
@@ -94,6 +107,14 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         model = train_kmeans(silver, k=args.k, trained_at=dt.datetime.now(dt.timezone.utc))
         path = save_model(spark, model, args.models)
         return {"job": args.job, "model": path, "cluster_sizes": {str(k): v for k, v in model.sizes.items()}}
+    if args.job == "publish-gold":
+        if args.set_back:
+            gold_versions(spark, args.gold).make_current(args.set_back)
+            return {"job": args.job, "version": args.set_back}
+        return {"job": args.job, "version": publish_gold(spark, args.silver, args.gold)}
+    if args.job == "merge-corrections":
+        m = merge_corrections(spark, spark.read.parquet(args.messages), args.silver, args.as_of)
+        return {"job": args.job, "inserted": m.inserted, "replaced": m.replaced}
     if args.job == "register":
         return {"job": args.job, "views": register(spark, LakehousePaths("", args.silver, args.gold, args.models))}
     paths = LakehousePaths(args.bronze, args.silver, args.gold, args.models)

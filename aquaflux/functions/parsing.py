@@ -39,6 +39,18 @@ def parse_measure(text: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
+# A number outside all strings of a JSON text, after whatever lies between it and the number before.
+_JSON_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_json_numbers(text: str | Column) -> Column:
+    """A JSON text whose numbers are strings, so that they are read as they are written.
+
+    The JSON functions print a number anew: 12.50 becomes 12.5.
+    """
+    return F.regexp_replace(_col(text), _JSON_NUMBER, '$1"$2"')
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one JSON object; never null.
 
@@ -49,4 +61,4 @@ def is_json_object(text: str | Column) -> Column:
     t = _col(text)
     alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"o":'), t, F.lit("}"))).isNotNull()
-    return F.coalesce(alone, F.lit(False)) & closed & F.json_object_keys(t).isNotNull()
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False)) & closed

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaflux.operators.events import stamp_processing_time
-from aquaflux.operators.rollups import event_date, gold_metrics
-from aquaflux.schemas import GOLD_COLUMNS, GOLD_KEYS
+from aquaflux.operators.rollups import daily_summary, event_date, gold_metrics
+from aquaflux.schemas import GOLD_COLUMNS, GOLD_KEYS, GOLD_PARTITIONS, GOLD_SCHEMA
 from aquaflux.session import remove_own_folder, use_utc, work_dir
 from aquaflux.sources.layers import LayerCounts, overwrite_gold_partitions, read_gold, read_silver, write_gold
+from aquaflux.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,25 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of=None
     return counts
 
 
+def gold_versions(spark: SparkSession, root: str, name: str = "telemetry_gold") -> VersionedTable:
+    """Gold kept in versions under ``root``; SQL readers of ``name`` follow the current one."""
+    return VersionedTable(spark, name, root, GOLD_SCHEMA, GOLD_PARTITIONS)
+
+
+def publish_gold(spark: SparkSession, silver_path: str, root: str, as_of=None) -> int | None:
+    """Roll all of silver up into a new version of gold and switch to it; returns its number.
+
+    Readers of gold see the version before until the new one is complete. When
+    silver is missing or empty nothing is published.
+    """
+    use_utc(spark)
+    silver = read_silver(spark, silver_path, missing_ok=True)
+    if silver is None:
+        log.warning("silver at %s is missing or empty; no gold published", silver_path)
+        return None
+    return gold_versions(spark, root).publish(daily_summary(silver, as_of))
+
+
 def _gold_aggs():
     return gold_metrics()
 

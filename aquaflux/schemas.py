@@ -57,7 +57,6 @@ RAW_EVENT_SCHEMA = T.StructType(
     ]
 )
 RAW_FIELDS = tuple(f.name for f in RAW_EVENT_SCHEMA.fields)
-CORRUPT_COLUMN = "_corrupt_record"
 
 # The 13 typed event columns shared by bronze flattening and silver.
 EVENT_SCHEMA = T.StructType(

@@ -1,8 +1,10 @@
 """Bronze: landed broker messages, one JSON event per line of a file.
 
-Bronze is read with a declared all-text schema, so a quoted number, a bare
-number and a missing field all survive the read and are typed later; a line
-that is not one JSON object becomes a row of nulls instead of failing the job.
+Bronze is read line by line with a declared all-text schema, so a quoted number,
+a bare number as it is written and a missing field all survive the read and are
+typed later; a line that is not one JSON object, a blank one included, becomes a
+row of nulls instead of failing the job. Files, tables and streams of messages
+go through the same parser.
 """
 
 from __future__ import annotations
@@ -10,25 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aquaflux.functions.parsing import is_json_object
-from aquaflux.schemas import CORRUPT_COLUMN, RAW_EVENT_SCHEMA, RAW_FIELDS
-
-_READ_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-
-
-def _blank_bad_lines(df: DataFrame, corrupt: Column) -> DataFrame:
-    """Null every field of a line that is not one JSON object.
-
-    The JSON parser keeps fields read before a syntax error; such a line is
-    still unreadable as a whole, so all of its fields become null. Only lines
-    the parser flagged are checked again, strictly.
-    """
-    ok = corrupt.isNull() | is_json_object(corrupt)
-    return df.select(*[F.when(ok, F.col(c)).alias(c) for c in RAW_FIELDS])
+from aquaflux.functions.parsing import is_json_object, quote_json_numbers
+from aquaflux.schemas import RAW_EVENT_SCHEMA, RAW_FIELDS
 
 
 def read_bronze(
@@ -55,18 +44,14 @@ def read_bronze(
         return inferred.json(path if recursive else path.rstrip("/") + "/*.json")
     if schema != RAW_EVENT_SCHEMA:
         raise ValueError("read_bronze declares the all-text event schema; pass None to infer instead")
-    reader = (
-        spark.read.schema(_READ_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    )
+    reader = spark.read.option("lineSep", "\n")
     if modified_after is not None:
         reader = reader.option("modifiedAfter", _local_time_text(spark, modified_after))
     if recursive:
-        df = reader.option("recursiveFileLookup", "true").json(path)
+        lines = reader.option("recursiveFileLookup", "true").text(path)
     else:
-        df = reader.json(path.rstrip("/") + "/*.json")
-    return _blank_bad_lines(df, F.col(CORRUPT_COLUMN))
+        lines = reader.text(path.rstrip("/") + "/*.json")
+    return parse_messages(lines)
 
 
 def _local_time_text(spark: SparkSession, instant: dt.datetime) -> str:
@@ -86,7 +71,7 @@ def bronze_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     since the previous run instead of all of bronze. One row per line, in
     the ``value`` column.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path)
@@ -105,7 +90,7 @@ def parse_messages(
     through in front of the event fields; ``flag`` names an extra boolean
     column that is true when the body is one JSON object.
     """
-    parsed = F.from_json(F.col(value), _READ_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(quote_json_numbers(value), RAW_EVENT_SCHEMA)
     df = messages.select(*keep, parsed.alias("_m"), F.col(value).alias("_v"))
     df = df.withColumn("_ok", F.col("_m").isNotNull() & is_json_object(F.col("_v")))
     out = [F.when(F.col("_ok"), F.col(f"_m.{c}")).alias(c) for c in RAW_FIELDS]
