@@ -7,6 +7,7 @@
     train-model   --silver PATH --models PATH [--k 3]
     publish-gold  --silver PATH --gold PATH [--set-back VERSION]
     merge-corrections --messages PATH --silver PATH [--as-of YYYY-MM-DD]
+    export-masked --silver PATH --out PATH [--secret-env NAME]
     register      --silver PATH --gold PATH --models PATH
     refresh       --bronze PATH --silver PATH --gold PATH --models PATH [--as-of YYYY-MM-DD]
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -68,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--silver", required=True)
     p.add_argument("--as-of", type=_date)
 
+    p = sub.add_parser("export-masked", help="silver with pseudonyms in place of operator names")
+    p.add_argument("--silver", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--secret-env", default="AQUAFLUX_SECRET", help="environment variable that holds the secret")
+
     p = sub.add_parser("register", help="register tables and views over the files as they are")
     for name in ("--silver", "--gold", "--models"):
         p.add_argument(name, required=True)
@@ -83,6 +90,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     """Run one job and return its report."""
     from aquaflux.operators.profiles import train_kmeans
     from aquaflux.plans.correction_jobs import merge_corrections
+    from aquaflux.plans.export_jobs import export_masked
     from aquaflux.plans.gold_jobs import build_gold, gold_versions, publish_gold, refresh_gold
     from aquaflux.plans.refresh import LakehousePaths, refresh, register
     from aquaflux.plans.silver_jobs import load_silver
@@ -115,6 +123,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     if args.job == "merge-corrections":
         m = merge_corrections(spark, spark.read.parquet(args.messages), args.silver, args.as_of)
         return {"job": args.job, "inserted": m.inserted, "replaced": m.replaced}
+    if args.job == "export-masked":
+        export_masked(read_silver(spark, args.silver), args.out, os.environ[args.secret_env])
+        return {"job": args.job, "out": args.out}
     if args.job == "register":
         return {"job": args.job, "views": register(spark, LakehousePaths("", args.silver, args.gold, args.models))}
     paths = LakehousePaths(args.bronze, args.silver, args.gold, args.models)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aquaflux.functions.metrics import alert_flag
 from aquaflux.operators.rollups import event_date
 
 #: Event times before this come from device clocks that were reset.
@@ -83,6 +84,32 @@ def pressure_drops(silver: DataFrame, min_drop_psi: float = 20.0, valid_from: dt
     )
 
 
+def alert_episodes(silver: DataFrame, valid_from: dt.datetime = CLOCKS_VALID_FROM) -> DataFrame:
+    """Unbroken runs of alert readings per meter, over any number of days.
+
+    Rows of a meter with the same time are one reading, in alert if any of them
+    is; rows without a meter, time or status don't count. ``started`` and
+    ``last_alert`` are the times of the first and last reading of a run, and
+    ``recovered`` that of the meter's next reading, null while the run is open.
+    """
+    key, time = "hidrometro_id", "timestamp_evento"
+    counted = silver.where(F.col(key).isNotNull() & F.col("status_sistema").isNotNull() & (F.col(time) >= F.lit(valid_from)))
+    one = counted.groupBy(key, time).agg(F.max(alert_flag()).alias("alert"))
+    after_alert = F.coalesce(F.col("previous.alert"), F.lit(False))
+    # the first reading after a run belongs to it as well: the recovery
+    rows = with_previous(one, key, time, ("alert",)).where(F.col("alert") | after_alert).select(
+        key, time, "alert", F.to_date(time).alias("_day"), F.when(F.col("alert") & ~after_alert, F.col(time)).alias("_start"))
+    # a run's start is the latest one so far: of the same day, or carried from an earlier day
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, "_day").agg(F.max("_start").alias("_last")).select(
+        key, "_day", F.max("_last").over(earlier).alias("_carried"))
+    today = F.max("_start").over(Window.partitionBy(key, "_day").orderBy(time))
+    placed = rows.withColumn("_today", today).join(carried, [key, "_day"])
+    return placed.groupBy(key, F.coalesce("_today", "_carried").alias("started")).agg(
+        F.max(F.when(F.col("alert"), F.col(time))).alias("last_alert"), F.count_if("alert").alias("alert_readings"),
+        F.min(F.when(~F.col("alert"), F.col(time))).alias("recovered"))
+
+
 def range_compliance(silver: DataFrame, ranges: dict[str, tuple[float, float]] = NORMAL_RANGES) -> DataFrame:
     """Per unit, month and measure: values, those below and above the normal range, and the percentage within."""
     counts = []

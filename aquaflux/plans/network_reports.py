@@ -55,6 +55,24 @@ SELECT *, round(previous_psi - pressao_psi, 2) AS drop_psi FROM p WHERE round(pr
 """
 
 
+def meter_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's runs of alert readings with start, end and recovery: how long faults last and which are open."""
+    return network.alert_episodes(readings(spark, tables_dir))
+
+
+METER_ALERT_EPISODES_SQL = """
+WITH r AS (
+  SELECT hidrometro_id, timestamp_evento AS t, bool_or(status_sistema <> 'NORMAL') AS alert FROM meter_readings
+  WHERE hidrometro_id IS NOT NULL AND status_sistema IS NOT NULL AND timestamp_evento >= '2000-01-01 00:00:00+00'
+  GROUP BY ALL),
+g AS (
+  SELECT *, lead(t) OVER w AS following, count(*) FILTER (WHERE NOT alert) OVER w AS run
+  FROM r WINDOW w AS (PARTITION BY hidrometro_id ORDER BY t))
+SELECT hidrometro_id, min(t) AS started, max(t) AS last_alert, count(*) AS alert_readings, nullif(arg_max(following, t), 'infinity') AS recovered
+FROM (SELECT * REPLACE (coalesce(following, 'infinity') AS following) FROM g) WHERE alert GROUP BY hidrometro_id, run
+"""
+
+
 def range_compliance_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit, month and measure: how many values lie outside the normal range."""
     return network.range_compliance(readings(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from aquaflux.operators.network import night_flow, pressure_drops, reporting_gaps
+from aquaflux.operators.network import alert_episodes, night_flow, pressure_drops, reporting_gaps
 
 UTC = dt.timezone.utc
 
@@ -35,3 +35,15 @@ def test_night_baseline_is_the_calendar_week_before(spark):
     found = {r["data_leitura"].day: r for r in night_flow(silver(spark, rows)).collect()}
     assert found[9]["baseline_lps"] == 20.0 and found[9]["ratio"] == 2.0
     assert found[1]["baseline_lps"] is None and found[17]["baseline_lps"] is None
+
+
+def test_alert_episodes_over_several_days(spark):
+    # made-up readings of two meters: day of May, hour, status
+    rows = [("a", 1, 22, "NORMAL"), ("a", 1, 23, "ALERTA_VAZAO"), ("a", 2, 1, "normal"), ("a", 4, 5, "ALERTA_VAZAO"), ("a", 6, 0, "NORMAL"),
+            ("a", 6, 1, "ALERTA_VAZAO"), ("a", 6, 1, "NORMAL"), ("a", 6, 2, None), ("a", 6, 3, "NORMAL"), ("a", 9, 0, "X"), ("a", 10, 0, "X"),
+            ("b", 3, 0, "X"), (None, 3, 0, "X"), ("b", None, None, "X")]
+    time = lambda day, hour: day and dt.datetime(2025, 5, day, hour, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(m, time(d, h), s) for m, d, h, s in rows * 2], "hidrometro_id string, timestamp_evento timestamp, status_sistema string")
+    got = {(r.hidrometro_id, r.started.day, r.started.hour, r.last_alert.day, r.alert_readings, r.recovered and (r.recovered.day, r.recovered.hour))
+           for r in alert_episodes(df).collect()}
+    assert got == {("a", 1, 23, 4, 3, (6, 0)), ("a", 6, 1, 6, 1, (6, 3)), ("a", 9, 0, 10, 2, None), ("b", 3, 0, 3, 1, None)}
