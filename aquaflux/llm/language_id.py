@@ -31,14 +31,15 @@ def language_dictionaries(labelled: DataFrame, size: int = 65536, documents: int
     """A dictionary of at most ``size`` bytes per language, from labelled rows.
 
     ``labelled`` has ``text`` and ``lang``; rows where either is null are
-    ignored. At most ``documents`` documents per language are read, picked by a
-    hash of their text, each giving an equal share from its middle.
+    ignored. At most ``documents`` different texts per language are read, picked by
+    a hash of the text, each giving an equal share from its middle.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return {}
-    # a slice of the hash range holds a few times the documents wanted, whatever the table's size
+    # a slice of the hash range holds a few times the texts wanted, whatever the table's size
     rate = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 4.0 * documents / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     middle = F.greatest(F.lit(1), ((F.length("text") - size // 16) / 2).cast("int"))
@@ -62,8 +63,9 @@ def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.001,
     """A column function from text to (lang, score, accepted).
 
     The whole text is encoded in segments of ``segment`` bytes, so that the
-    dictionaries and not the text's own repetitions decide; a short text with a
-    narrow margin is encoded again from each of its bytes on. ``score`` is the
+    dictionaries and not the text's own repetitions decide. Where the margin is
+    narrow, about ``segment`` endings of segments, evenly spread over the text,
+    are encoded as well (all endings of a shorter text). ``score`` is the
     share of bytes saved over the second-best language, from 0 (a tie) to 1;
     ``accepted`` is false where it is below ``min_margin``. Null text, text
     without letters, and any text when there are no dictionaries give
@@ -100,9 +102,10 @@ def _decide(text: str | None, encoders: dict, short: dict, min_margin: float, se
         return UNDETERMINED, 0.0, False
     data = _letters(text)
     lang, score = _rank([data[i:i + segment] for i in range(0, len(data), segment)], encoders)
-    if score < min_margin and len(data) <= segment:
-        # a few words often need the same number of whole bytes; together, all their endings tell more
-        lang, score = _rank([data[i:] for i in range(len(data))], short)
+    if score < min_margin:
+        # a few words often need the same number of whole bytes; together, many endings tell more
+        step = max(1, len(data) // segment)
+        lang, score = _rank([data[i:i - i % segment + segment] for i in range(0, len(data), step)], short)
     return lang, score, score >= min_margin
 
 

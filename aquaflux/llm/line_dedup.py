@@ -141,7 +141,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
                   "i -> split(text, '\\n')[i]), '\\n')")
     columns = [c for c in documents.columns if c.lower() != "lines_removed"]
     found = removed.select(F.col("doc_id").alias("_id"), "removed")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
-    return (documents.join(F.broadcast(found) if few else found, F.col("doc_id") == F.col("_id"), "left")
-            .select(*[text.alias("text") if c == "text" else F.col(c) for c in columns],
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
+    # whole rows travel as one column, so that no name of theirs meets one of this function's
+    rows = documents.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("own"), "text")
+    return (rows.join(F.broadcast(found) if few else found, F.col("own") == F.col("_id"), "left")
+            .select(*[left.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in columns],
                     F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed")))

@@ -88,7 +88,8 @@ def mix_sources(documents: DataFrame, max_repeats: float | None = 1.5, min_entro
                 "epoch", (F.col("done") / F.greatest("repeats", F.lit(1e-9))).alias("position"))).alias("uses")))
     plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "uses")
     few = len(sources) * blocks <= BROADCAST_MAX_ROWS
-    joined = documents.join(F.broadcast(plan) if few else plan,
-                            F.col("source").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
-    return (joined.select(*columns, F.explode("uses").alias("_use"))
-            .select(*columns, F.col("_use.epoch").alias("epoch"), F.least("_use.position", F.lit(1.0)).alias("position")))
+    # whole rows travel as one column, so that no name of theirs meets one of the plan's
+    rows = documents.select(F.struct(*columns).alias("row"), F.col("source").alias("own"), block.alias("at"))
+    joined = rows.join(F.broadcast(plan) if few else plan, F.col("own").eqNullSafe(F.col("_source")) & (F.col("at") == F.col("_block")))
+    return (joined.select("row", F.explode("uses").alias("use"))
+            .select("row.*", F.col("use.epoch").alias("epoch"), F.least("use.position", F.lit(1.0)).alias("position")))

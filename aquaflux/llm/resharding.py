@@ -90,7 +90,7 @@ def reshard(documents: DataFrame, old_shard: Column, shards: int, weights: Seque
     """Move documents from their old shards to ``shards`` new ones, moving the fewest bytes.
 
     ``old_shard`` gives each row's present shard as an integer; old shard i
-    and new shard i are the same place. New capacities are equal, or follow
+    and new shard i are the same place; rows without one (null) all move. New capacities are equal, or follow
     ``weights``. A document's size is its text's UTF-8 bytes (null: none) plus 1.
     Blocks are hash buckets of equal texts; a bucket much heavier than others,
     as one text with very many copies makes it, is divided by doc_id. Rows of shards that
@@ -101,7 +101,7 @@ def reshard(documents: DataFrame, old_shard: Column, shards: int, weights: Seque
     spark = documents.sparkSession
     keep = [c for c in documents.columns if c.lower() not in ("shard", "slot")]
     sized = documents.select(
-        F.struct(*keep).alias("row"), old_shard.cast("int").alias("old"), F.expr(SIZE).alias("size"),
+        F.struct(*keep).alias("row"), F.coalesce(old_shard.cast("int"), F.lit(-1)).alias("old"), F.expr(SIZE).alias("size"),
         F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int").alias("bucket"),
         F.xxhash64("doc_id").alias("id_hash"))
     weighed = sized.groupBy("old", "bucket").agg(F.sum("size").alias("bytes"))

@@ -40,10 +40,11 @@ def search(vectors: DataFrame, is_query: Column, k: int, kernel: Kernel, score_t
     """The ``k`` best candidates of every query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     ``vectors`` comes from ``usable``; shorter vectors are padded with zeros. A
-    query's own id is no candidate. Ties go to the smaller vec_id. Without
+    query's own id is no candidate; a query id that is repeated is searched once,
+    with its least vector. Ties go to the smaller vec_id. Without
     queries or candidates the result is empty.
     """
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, width = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
     n_queries = queries.count()
     query_blocks = max(1, -(-n_queries // query_block))
