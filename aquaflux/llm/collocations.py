@@ -73,16 +73,17 @@ def count_phrases(documents: DataFrame, least: int) -> DataFrame:
     node = F.substring_index("run", " ", 2)
     runs = text.mapInArrow(_count_runs, "run string, count bigint").repartition(node).withColumn("node", node)
     edges = runs.groupBy("node", "run").agg(F.sum("count").alias("f"))
-    flow = F.sum("f").over(Window.partitionBy("node"))
-    first = F.row_number().over(Window.partitionBy("node").orderBy("run")) == 1
-    edges = edges.withColumns({"flow": flow, "first": first})
+
+    def phrases(*choices: tuple[Column, Column]) -> Column:
+        """For every row, its count under each name whose condition holds."""
+        return F.inline(F.array(*[F.when(when, F.struct(name.alias("run"), F.col("f").alias("f"))) for when, name in choices]))
+
+    often, run = F.col("f") >= least, F.col("run")
+    flows = edges.select("node", phrases((often & run.like("% % %"), run), (F.lit(True), F.col("node"))))
+    flows = flows.where("run IS NOT NULL").groupBy("node", "run").agg(F.sum("f").alias("f"))
     # a word's own flow is that of all nodes that it starts
-    phrase = lambda when, run, f: F.when(when, F.struct(run.alias("run"), F.col(f).alias("f")))
-    phrases = F.array(
-        phrase((F.col("f") >= least) & F.col("run").like("% % %"), F.col("run"), "f"),
-        phrase(F.col("first") & (F.col("flow") >= least) & F.col("node").like("% %"), F.col("node"), "flow"),
-        phrase(F.col("first"), F.substring_index("run", " ", 1), "flow"))
-    found = edges.select(F.inline(phrases)).where("run IS NOT NULL").groupBy("run").agg(F.sum("f").alias("f"))
+    found = flows.select(phrases((often & run.like("% %"), run), (run == F.col("node"), F.substring_index("node", " ", 1))))
+    found = found.where("run IS NOT NULL").groupBy("run").agg(F.sum("f").alias("f"))
     w = F.split(F.substring_index("run", "\n", -1), " ")
     lang = F.expr("left(run, length(run) - length(substring_index(run, '\n', -1)) - 1)")
     return found.select(F.translate(lang, "\1", " ").alias("lang"), *[F.get(w, F.lit(i)).alias(f"w{i + 1}") for i in range(3)], "f")
