@@ -191,12 +191,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     roots = connected_components(linked, staging)
     # then sets that share a key and are still apart are compared with each other, first by long signatures
     apart = staging.write(_apart(meetings, roots), "apart")
-    bits = staging.write(_bits(apart.select("node").distinct(), signed, documents), "bits")
-    full = apart.join(bits, "node")
+    own_keys = apart.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    bits = staging.write(_bits(apart.select("node").distinct(), signed, documents).join(own_keys, "node"), "bits")
+    full = apart.join(bits, "node").withColumn("before", F.expr("filter(keys, k -> k < key)")).drop("keys")
     a, b = full.alias("a"), full.alias("b")
+    # similar sets share many keys; the smallest of these alone makes the pair
+    here = ~F.arrays_overlap("a.before", "b.before")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.root") != F.col("b.root")) & _may_be_similar("a", "b", percent))
-    second = staging.write(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs")
+                  & (F.col("a.root") != F.col("b.root")) & _may_be_similar("a", "b", percent) & here)
+    second = staging.write(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "pairs")
     joined = staging.write(linked.union(_confirm(second, signed, documents, percent)), "linked")
     roots = connected_components(joined, staging)
     staging.clear(meetings, apart, bits, first, second, linked, joined)
