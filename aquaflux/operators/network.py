@@ -18,6 +18,8 @@ from aquaflux.operators.rollups import event_date
 #: Event times before this come from device clocks that were reset.
 CLOCKS_VALID_FROM = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
+_DAY_US = 86_400_000_000
+
 # Least and greatest value of each measure's normal range.
 NORMAL_RANGES = {
     "vazao_lps": (10.0, 150.0),
@@ -137,3 +139,98 @@ def night_flow(silver: DataFrame, from_hour: int = 5, to_hour: int = 8, days: in
     week = Window.partitionBy("unidade_operacional").orderBy(F.unix_date("data_leitura")).rangeBetween(-days, -1)
     return nights.withColumn("baseline_lps", F.avg("night_flow_lps").over(week)).withColumn(
         "ratio", F.try_divide("night_flow_lps", "baseline_lps"))
+
+
+def _by_day(stretches: DataFrame, start: str, end: str) -> DataFrame:
+    """Cut each stretch [start, end) at midnight UTC: adds ``data_leitura`` and the part's ``_from`` and ``_to``.
+
+    All times are in microseconds. A stretch gives one row for each day that it touches.
+    """
+    first, last = F.expr(f"{start} div {_DAY_US}"), F.expr(f"({end} - 1) div {_DAY_US}")
+    cut = stretches.withColumn("_n", F.explode(F.sequence(first, last)))
+    return cut.select(
+        *stretches.columns, F.date_from_unix_date(F.col("_n").cast("int")).alias("data_leitura"),
+        F.greatest(F.col(start), F.col("_n") * _DAY_US).alias("_from"), F.least(F.col(end), (F.col("_n") + 1) * _DAY_US).alias("_to"))
+
+
+def daily_volume(silver: DataFrame, max_gap_hours: int = 48, valid_from: dt.datetime = CLOCKS_VALID_FROM) -> DataFrame:
+    """Per meter and UTC day: measured seconds and the cubic metres that flowed in them.
+
+    Between two readings the flow changes evenly from one to the other. Silences
+    longer than ``max_gap_hours`` are unmeasured. Rows of a meter with the same
+    time are one reading, with the lowest flow.
+    """
+    key, time = "hidrometro_id", "timestamp_evento"
+    counted = silver.where(F.col(key).isNotNull() & is_finite(F.col("vazao_lps")) & (F.col(time) >= F.lit(valid_from)))
+    one = counted.groupBy(key, time).agg(F.min("vazao_lps").alias("vazao_lps"))
+    stretches = with_previous(one, key, time, ("vazao_lps",)).where("previous IS NOT NULL").select(
+        key, F.unix_micros(f"previous.{time}").alias("_t0"), F.unix_micros(time).alias("_t1"),
+        F.col("previous.vazao_lps").alias("_f0"), F.col("vazao_lps").alias("_f1"))
+    parts = _by_day(stretches.where(F.col("_t1") - F.col("_t0") <= max_gap_hours * 3_600_000_000), "_t0", "_t1")
+    # an evenly changing flow has its mean at the middle of the part
+    middle = (F.col("_from") - F.col("_t0") + F.col("_to") - F.col("_t0")) / 2 / (F.col("_t1") - F.col("_t0"))
+    flow = F.col("_f0") * (1 - middle) + F.col("_f1") * middle
+    length = F.col("_to") - F.col("_from")
+    return parts.groupBy(key, "data_leitura").agg(
+        (F.sum(length) / 1e6).alias("measured_s"), F.sum(flow * (length / 1e9)).alias("volume_m3"))
+
+
+def concurrent_alerts(silver: DataFrame, max_hours: int = 24, valid_from: dt.datetime = CLOCKS_VALID_FROM) -> DataFrame:
+    """Per unit and UTC day: the most meters in alert at one moment, and the earliest such moment.
+
+    From an alert reading on, a meter is in alert until its next reading, but for
+    less than ``max_hours``, at each unit that the reading's alert rows name.
+    Rows of a meter with the same time are one reading, in alert if any of them is.
+    """
+    key, time = "hidrometro_id", "timestamp_evento"
+    counted = silver.where(F.col(key).isNotNull() & F.col("status_sistema").isNotNull() & (F.col(time) >= F.lit(valid_from)))
+    # units are wrapped, as a set leaves out plain nulls; a reading without alert has no units
+    units = F.array_sort(F.collect_set(F.when(alert_flag(), F.struct("unidade_operacional"))))
+    one = counted.groupBy(key, time).agg(units.alias("units"))
+    ended = with_previous(one, key, time, ("units",)).select("previous", F.unix_micros(time).alias("_next"))
+    still = one.groupBy(key).agg(F.max(F.struct(time, "units")).alias("previous")).select("previous", F.lit(None).cast("bigint").alias("_next"))
+    start = F.unix_micros(f"previous.{time}")
+    alerts = ended.union(still).select(
+        F.inline("previous.units"), start.alias("_t0"), F.least("_next", start + max_hours * 3_600_000_000).alias("_t1"))
+    parts = _by_day(alerts, "_t0", "_t1")
+    changes = parts.select("unidade_operacional", "data_leitura", F.inline(F.array(
+        F.struct(F.col("_from").alias("at"), F.lit(1).alias("change")), F.struct(F.col("_to").alias("at"), F.lit(-1).alias("change")))))
+    moments = changes.groupBy("unidade_operacional", "data_leitura", "at").agg(F.sum("change").alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("unidade_operacional", "data_leitura").orderBy("at"))
+    peak = F.max(F.struct("meters", (-F.col("at")).alias("early")))
+    return moments.withColumn("meters", so_far).groupBy("unidade_operacional", "data_leitura").agg(peak.alias("_p")).select(
+        "unidade_operacional", "data_leitura", F.col("_p.meters").alias("peak_meters"), F.timestamp_micros(-F.col("_p.early")).alias("peak_start"))
+
+
+def peer_offsets(silver: DataFrame, min_meters: int = 3) -> DataFrame:
+    """Per meter, unit, month and measure: how far the meter typically reads from the other meters of its unit.
+
+    A meter's value of a day is the median of its finite values, the unit's is the
+    median over its meters. Days with fewer than ``min_meters`` meters don't count.
+    """
+    place = ["unidade_operacional", "data_leitura"]
+    counted = silver.where("hidrometro_id IS NOT NULL AND unidade_operacional IS NOT NULL AND timestamp_evento IS NOT NULL")
+    medians = [F.percentile(F.when(is_finite(F.col(m)), F.col(m)), F.lit(0.5)).alias(m) for m in NORMAL_RANGES]
+    wide = counted.groupBy("hidrometro_id", "unidade_operacional", event_date().alias("data_leitura")).agg(*medians)
+    each = F.array(*[F.struct(F.lit(m).alias("medida"), F.col(m).alias("value")) for m in NORMAL_RANGES])
+    own = wide.select("hidrometro_id", *place, F.inline(each)).where("value IS NOT NULL")
+    unit = own.groupBy(*place, "medida").agg(F.percentile("value", F.lit(0.5)).alias("typical"), F.count(F.lit(1)).alias("meters"))
+    offsets = own.join(unit.where(F.col("meters") >= min_meters), [*place, "medida"])
+    return offsets.groupBy("hidrometro_id", "unidade_operacional", F.trunc("data_leitura", "month").alias("month"), "medida").agg(
+        F.count(F.lit(1)).alias("days"), F.round(F.percentile(F.col("value") - F.col("typical"), F.lit(0.5)), 6).alias("typical_offset"))
+
+
+def flow_forecast(silver: DataFrame, cutoff: dt.date, past_days: int = 28, days: int = 7) -> DataFrame:
+    """Each unit's expected mean flow on the ``days`` days from ``cutoff`` on: the mean of its last daily flows.
+
+    Only readings made and loaded before ``cutoff`` are used. Units without a
+    daily flow in the ``past_days`` days before it get no forecast.
+    """
+    day = event_date().alias("_day")
+    known = silver.where(
+        F.col("unidade_operacional").isNotNull() & is_finite(F.col("vazao_lps")) & (F.col("data_processamento") < F.lit(cutoff))
+        & (event_date() < F.lit(cutoff)) & (event_date() >= F.lit(cutoff - dt.timedelta(past_days))))
+    daily = known.groupBy("unidade_operacional", day).agg(F.avg("vazao_lps").alias("flow"))
+    ahead = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + dt.timedelta(days - 1)))).alias("data_leitura")
+    expected = daily.groupBy("unidade_operacional").agg(F.avg("flow").alias("forecast_lps"))
+    return expected.select("unidade_operacional", ahead, "forecast_lps")
