@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from aquaflux.operators.events import add_calendar, deduplicate, flatten_events, stamp_processing_date
 from aquaflux.plans.silver_jobs import BROADCAST_MAX_IDS
-from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
+from aquaflux.schemas import EVENT_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA
 from aquaflux.session import remove_own_folder, use_utc, work_dir
 from aquaflux.sources.bronze import parse_messages
 from aquaflux.sources.layers import empty_partitions, overwrite_silver_partitions, read_silver, write_silver
@@ -47,11 +49,36 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     return deduplicate(usable, "event_id", prefer=order).select(*EVENT_COLUMNS)
 
 
+#: A partition with more rows than this is rewritten by several tasks.
+ROWS_PER_TASK = 2_000_000
+_PLACE = T.StructType([SILVER_SCHEMA[c] for c in SILVER_PARTITIONS])
+
+
 def _partition() -> Column:
     """One text per partition; a filter on it reads matching folders only."""
     return F.to_json(F.struct(*SILVER_PARTITIONS), {"ignoreNullFields": "false"})
 
 
+def _rewritten(old: DataFrame, changed: DataFrame) -> DataFrame:
+    """``old`` rows of whole partitions without those of changed events, and the changed rows, dealt by partition.
+
+    Each changed event sends a mark to every partition in ``_from``, so that silver's rows move once only.
+    """
+    marks = changed.select("event_id", F.explode("_from").alias("_p")).select(
+        "event_id", *[F.from_json("_p", _PLACE)[c].alias(c) for c in SILVER_PARTITIONS], F.lit(1).alias("_kind"))
+    rows = (old.select(*SILVER_COLUMNS, F.lit(0).alias("_kind"))
+            .unionByName(changed.select(*SILVER_COLUMNS, F.lit(2).alias("_kind")))
+            .unionByName(marks, allowMissingColumns=True))
+    # rows without an id are never replaced; a number of its own for each keeps them from forming one large group
+    largest = old.groupBy(*SILVER_PARTITIONS).count().agg(F.max("count")).first()[0] or 0
+    own = F.when(F.col("event_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("event_id"))
+    dealt = rows.withColumn("_slot", F.pmod(own, F.lit(1 + largest // ROWS_PER_TASK)).cast("int"))
+    place = [*SILVER_PARTITIONS, "_slot"]
+    event = Window.partitionBy(*place, "event_id", "_own")
+    marked = dealt.repartition(*place).withColumn("_own", own).withColumn("_top", F.max("_kind").over(event))
+    return marked.where("_kind = 2 OR _top = 0").select(*SILVER_COLUMNS)
+
+
 def merge_corrections(spark: SparkSession, messages: DataFrame, silver_path: str, as_of: dt.date | None = None) -> MergeCounts:
     """Give every delivered event exactly one row in silver: its latest version.
 
@@ -95,11 +122,13 @@ def merge_corrections(spark: SparkSession, messages: DataFrame, silver_path: str
         places = F.array_union(F.array(_partition()), F.coalesce("_from", F.array().cast("array<string>")))
         # as many rows as silver has partitions at most
         touched = [r[0] for r in changed.select(F.explode(places).alias("p")).distinct().collect()]
-        kept = silver.where(_partition().isin(touched)).join(small(changed.select("event_id")), "event_id", "left_anti")
-        merged = stage(kept.select(*SILVER_COLUMNS).unionByName(changed.select(*SILVER_COLUMNS)), "merged-partitions")
-        filled = {r[0] for r in merged.select(_partition()).distinct().collect()}
-        overwrite_silver_partitions(merged, silver_path)
-        emptied = [p for p in touched if p not in filled]
+        filled = {r[0] for r in changed.select(_partition()).distinct().collect()}
+        losing = [p for p in touched if p not in filled]
+        if losing:
+            kept = silver.where(_partition().isin(losing)).join(small(changed.select("event_id")), "event_id", "left_anti")
+            filled |= {r[0] for r in kept.select(_partition()).distinct().collect()}
+        overwrite_silver_partitions(_rewritten(silver.where(_partition().isin(touched)), changed), silver_path, dealt=True)
+        emptied = [p for p in losing if p not in filled]
         if emptied:
             empty_partitions(silver.where(_partition().isin(emptied)))
     for folder in folders:

@@ -75,11 +75,15 @@ def write_silver(df: DataFrame, path: str) -> None:
     )
 
 
-def overwrite_silver_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the ``estado/ano/mes`` partitions present in ``df``."""
+def overwrite_silver_partitions(df: DataFrame, path: str, dealt: bool = False) -> None:
+    """Replace only the ``estado/ano/mes`` partitions present in ``df``, which may read them.
+
+    All new files are complete before the first partition is replaced. With
+    ``dealt``, few tasks of ``df`` hold each partition already.
+    """
+    rows = df.select(*SILVER_COLUMNS)
     (
-        df.select(*SILVER_COLUMNS)
-        .hint("rebalance", *SILVER_PARTITIONS)
+        (rows if dealt else rows.hint("rebalance", *SILVER_PARTITIONS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SILVER_PARTITIONS)

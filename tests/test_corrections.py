@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from aquaflux.plans import correction_jobs
 from aquaflux.plans.correction_jobs import MergeCounts, merge_corrections
 from aquaflux.plans.tables import messages, readings
 from aquaflux.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
@@ -75,3 +76,25 @@ def test_merge_into_no_silver_inserts_everything(spark, scratch):
     batch = message(spark, (1, 1, event("a", "2025-04-06T00:00:00Z", 7.0, "NORMAL")))
     assert merge_corrections(spark, batch, path, AS_OF) == MergeCounts(inserted=1)
     assert read_silver(spark, path).count() == 1
+
+
+def test_rows_of_silver_move_once_and_only_to_be_rewritten(spark, scratch, monkeypatch):
+    march = dt.datetime(2025, 3, 5, tzinfo=UTC)
+    path = scratch("silver")
+    write_silver(stored(spark, *[(f"e{i}", march, "TT", 1.0) for i in range(40)], *[(None, march, "TT", 2.0)] * 5), path)
+    batch = message(spark, *[(i, 3, event(f"e{i}", "2025-03-06T00:00:00Z", 7.0, "NORMAL")) for i in range(0, 40, 4)],
+                    (99, 3, event("e1", "2025-04-06T00:00:00Z", 7.0, "NORMAL")))
+    plans, write = [], correction_jobs.overwrite_silver_partitions
+
+    def overwrite(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(correction_jobs, "overwrite_silver_partitions", overwrite)
+    monkeypatch.setattr(correction_jobs, "ROWS_PER_TASK", 10)  # so that several tasks share a partition
+    assert merge_corrections(spark, batch, path, AS_OF) == MergeCounts(replaced=11)
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "Join" not in plans[0] and "merged-partitions" not in plans[0]
+    rows = read_silver(spark, path).collect()
+    assert len(rows) == 45 and len({r.event_id for r in rows}) == 41
+    assert {r.event_id for r in rows if r.vazao_lps == 7.0} == {"e1", *[f"e{i}" for i in range(0, 40, 4)]}
+    assert {r.event_id for r in rows if r.mes == "04"} == {"e1"}
