@@ -227,3 +227,13 @@ def test_chat_round_trip_with_control_strings(spark):
     assert [tuple(t) for t in got[1].turns] == [(r[2], r[3] or "") for r in rows[:6]] and got[1].valid
     assert got[1].loss == "".join(t or "" for t in odd[1::2])
     assert [tuple(t) for t in got[2].turns] == [("", "y"), ("as\nsistant", "x")] and not got[2].valid
+
+
+def test_search_counts_each_window_once_or_twice_per_query(monkeypatch):
+    from aquaflux.llm import approximate_search
+
+    vectors, counted = np.random.default_rng(3).standard_normal((1000, 16)), []
+    monkeypatch.setattr(approximate_search.np, "flatnonzero", lambda x, find=np.flatnonzero: counted.append(1) or find(x))
+    ids = np.arange(1000)
+    at, _, _ = approximate_search._kernel(5, 64, 0.7, 0.15, 100, 0.3, 1.2)(ids[:100], vectors[:100], ids, vectors)
+    assert len(at) == 500 and len(counted) < 500  # top() looks once more for each query
