@@ -16,7 +16,7 @@ from aquaflux.llm.approximate_search import nearest_neighbours
 from aquaflux.llm.chat import format_conversations, loss_text, parse_formatted
 from aquaflux.llm.exact_search import exact_top_k
 from aquaflux.llm.language_id import predict_languages
-from aquaflux.llm.line_dedup import remove_repeated_lines
+from aquaflux.llm.line_dedup import line_hashes, normalised, remove_repeated_lines
 from aquaflux.llm.mixing import find_exponent, mix_sources, weights_at
 from aquaflux.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from aquaflux.llm.packing import WordEncoder, best_fit_rounds, pack
@@ -229,6 +229,17 @@ def test_chat_round_trip_with_control_strings(spark):
     assert [tuple(t) for t in got[2].turns] == [("", "y"), ("as\nsistant", "x")] and not got[2].valid
 
 
+def test_normalised_lines_lose_marks_at_the_end_of_words_only(spark):
+    lines = ["Ab.. c.d, \u00a0 e!?x  f...", "...", " a\t\tb \tc ", "one two", "50%. x*!", "a\u2003b"]
+    got = [r[0] for r in spark.createDataFrame(list(enumerate(lines)), "i int, x string").orderBy("i").select(normalised(F.col("x"))).collect()]
+    assert got == ["ab c.d e!?x f", "", "a b c", "one two", "50% x*", "a b"]
+
+
+def test_short_lines_are_compared_without_fetching_their_texts(spark):
+    rows = line_hashes(documents(spark, [(1, "A short line.\n" + "long " * 30)]), 90).orderBy("pos").collect()
+    assert [r.sketch.text for r in rows] == ["a short line", None]
+
+
 def test_search_counts_each_window_once_or_twice_per_query(monkeypatch):
     from aquaflux.llm import approximate_search
 
