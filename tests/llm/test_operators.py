@@ -111,6 +111,14 @@ def test_similar_lines_of_every_length_go(spark):
     assert got == {i: int(i >= 100) for i, _ in rows}
 
 
+def test_long_lines_do_not_meet_under_runs_of_short_words(spark):
+    # made-up lines: all end in the same short words, and forty words of their own
+    common = "of the to in a by it is on as at or be an"
+    rows = [(i, f"{prose(900 + i, 40)} {common}") for i in range(40)]
+    keys = [set(r[0]) for r in line_hashes(documents(spark, rows), 90).select("keys").collect()]
+    assert all(len(k) == 12 for k in keys) and max(Counter(k for own in keys for k in own).values()) < 10
+
+
 def test_flow_moves_the_fewest_bytes():
     cost = [[int(i != j) for j in range(3)] for i in range(2)]
     flow = min_cost_flow([70, 20], [30, 30, 30], cost)
