@@ -119,6 +119,26 @@ def test_long_lines_do_not_meet_under_runs_of_short_words(spark):
     assert all(len(k) == 12 for k in keys) and max(Counter(k for own in keys for k in own).values()) < 10
 
 
+def test_lines_that_quote_the_same_phrase_seldom_meet(spark):
+    phrase = "kilometres betweentimes understanding nevertheless hippopotamus"
+    own = lambda i: prose(i, 30).replace(" ", f"{i} ")  # made-up words that no other line has
+    rows = [(i, f"{own(2000 + i)} {phrase} {own(3000 + i)}") for i in range(200)]
+    keys = [set(r[0]) for r in line_hashes(documents(spark, rows), 90).select("keys").collect()]
+    met = sum(n * (n - 1) // 2 for n in Counter(k for own in keys for k in own).values())
+    assert met < 200 * 199 // 2 // 10
+
+
+def test_lines_of_eight_words_with_two_other_letters_go(spark):
+    rows = []
+    for i in range(20):
+        words = [f"{w}{w}" for w in prose(700 + i, 8).split()]
+        rows.append((i, " ".join(words)))
+        words[2], words[5] = words[2][:-1] + "x", words[5][:-1] + "x"
+        rows.append((100 + i, " ".join(words)))
+    got = {r.doc_id: r.lines_removed for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {i: int(i >= 100) for i, _ in rows}
+
+
 def test_flow_moves_the_fewest_bytes():
     cost = [[int(i != j) for j in range(3)] for i in range(2)]
     flow = min_cost_flow([70, 20], [30, 30, 30], cost)
